@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.jobs.common import load, store_for
 from orderhouse.plans import dimensions as dims
+from orderhouse.operators import scd2
 from orderhouse.plans import star
 from orderhouse.sources import TableStore
 
@@ -53,3 +54,42 @@ def build_fact_orders(spark: SparkSession, root: str, store: TableStore | None =
     if not broken.isEmpty():
         raise ValueError("facts refer to keys missing from their dimensions; nothing written")
     return store.write("fact_orders", facts)
+
+
+def scd2_apply_updates(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Merge the customer change feed into the type-2 customer dimension in one write.
+
+    Conflicting changes (two different ones for a key on one date) are written to
+    ``dim_customers_conflicts`` and their keys left untouched. The merge is refused if it
+    would leave a key with more open versions than it had.
+    """
+    store = store_for(spark, store, "scd2_apply_updates")
+    dim, updates = load(spark, root, "dim_customers", "customer_updates")
+    merged, conflicts = scd2.scd2_apply(dim, updates)
+    store.write("dim_customers_conflicts", conflicts)
+    staged = store.write("dim_customers_staged", merged)
+    if not scd2.new_open_versions(dim, staged).isEmpty():
+        raise ValueError("merge would leave keys with several open versions; nothing written")
+    written = store.write("dim_customers", staged)
+    store.record_issued_from("customer_sk", written, "customer_sk")
+    return written
+
+
+def sync_dim_customers_from_shop(spark: SparkSession, root: str, store: TableStore | None = None,
+                                 as_of: str = "2025-01-01") -> DataFrame:
+    """Record differences between the customer export and the dimension as new versions."""
+    store = store_for(spark, store, "sync_dim_customers_from_shop")
+    customers, dim = load(spark, root, "customers", "dim_customers")
+    synced = scd2.sync_from_source(dim, customers.select("customer_id", "name", "email"), as_of)
+    written = store.write("dim_customers", synced)
+    store.record_issued_from("customer_sk", written, "customer_sk")
+    return written
+
+
+def upsert_dim_products(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Overwrite known products' attributes and add unknown products, in one write."""
+    store = store_for(spark, store, "upsert_dim_products")
+    products, dim = load(spark, root, "products", "dim_products")
+    written = store.write("dim_products", scd2.upsert_dimension(dim, products))
+    store.record_issued_from("product_sk", written, "product_sk")
+    return written
