@@ -157,3 +157,7 @@ class TableStore:
         top = df.agg(F.max(key).alias("m")).first()["m"]
         self.record_issued(sequence, top)
         return top
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _FileSystem(spark).exists(path)
