@@ -47,4 +47,4 @@ def sf001(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    return str(data_dir.parent / "testdata" / "odd") if not (data_dir / "odd").exists() else str(data_dir / "odd")
+    return str(data_dir / "odd")
