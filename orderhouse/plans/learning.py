@@ -43,7 +43,7 @@ def category_pipeline(num_features: int = 1 << 14) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
         HashingTF(inputCol="name_terms", outputCol="features", numFeatures=num_features),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ])
 
 
