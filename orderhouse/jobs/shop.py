@@ -55,14 +55,13 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return shop.monthly_revenue(*load(spark, root, "products", "shop_orders"))
 
 
-def order_recency_rank(spark: SparkSession, root: str, hot_rows: int | None = None) -> DataFrame:
+def order_recency_rank(spark: SparkSession, root: str) -> DataFrame:
     customers, orders = load(spark, root, "customers", "shop_orders")
-    return shop.order_recency_rank(customers, orders, hot_rows=hot_rows)
+    return shop.order_recency_rank(customers, orders)
 
 
-def cumulative_spend(spark: SparkSession, root: str, hot_rows: int | None = None) -> DataFrame:
-    return shop.cumulative_spend(*load(spark, root, "customers", "products", "shop_orders"),
-                                 hot_rows=hot_rows)
+def cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
+    return shop.cumulative_spend(*load(spark, root, "customers", "products", "shop_orders"))
 
 
 def top_product_per_category(spark: SparkSession, root: str) -> DataFrame:

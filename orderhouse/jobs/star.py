@@ -43,8 +43,8 @@ def top_customers_per_month_by_business_key(spark: SparkSession, root: str, n: i
         *load(spark, root, "fact_orders", "dim_date", "dim_customers"), n=n)
 
 
-def order_rank_by_date(spark: SparkSession, root: str, hot_rows: int | None = None) -> DataFrame:
-    return star.order_rank_by_date(*load(spark, root, "fact_orders", "dim_date"), hot_rows=hot_rows)
+def order_rank_by_date(spark: SparkSession, root: str) -> DataFrame:
+    return star.order_rank_by_date(*load(spark, root, "fact_orders", "dim_date"))
 
 
 def fact_customer_as_of(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,14 @@
-"""Connected components of a bipartite graph (records linked through shared values).
-
-Label propagation: every record starts with its own id as label; each round, a value takes
-the smallest label of its records and every record the smallest label of its values. The
-labels stop changing after about half the graph's diameter rounds, and then every record
-carries the smallest record id of its component. There is no cap on rounds: the loop ends
-only when a round changes nothing.
-
-Both steps are grouped minimums (partial, map-side aggregates), so a value shared by a very
-large number of records never sends them all to one task. Labels are written to the shared
-checkpoint folder every round, which keeps the plan of each round short and lets a lost
-executor resume from the last round rather than from the start.
+"""Connected components of large graphs by alternating large-star and small-star steps.
+
+Both steps link nodes to the smallest node they can see: the large-star step the larger neighbours
+of each node, the small-star step the smaller ones. The edges end as one star per component with
+its smallest node in the middle, after a number of steps that grows with the logarithm of the
+longest chain. A step is a grouped minimum (with a map-side part, so a node with very many
+neighbours is no single task) and a join that adaptive execution can split; it never makes more
+edges than it was given.
+
+Every step is written to the shared checkpoint folder, so its plan stays short and a lost executor
+costs one step. The folder of the step before is removed once the next one is written.
 """
 
 from __future__ import annotations
@@ -17,7 +16,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.session import materialize
+from orderhouse.session import discard, materialize
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node with an edge to another; component is its smallest node.
+
+    ``edges`` has two columns of one sortable type; direction, repeats, loops and NULLs don't
+    matter.
+    """
+    left, right = edges.columns
+    start = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where(
+        F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right))).distinct()
+    current, seen = materialize(start, "component-edges"), None
+    while True:
+        state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
+                            F.bit_xor(F.xxhash64("b", "a"))).first()
+        if state == seen:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        seen = state
+        following = materialize(_small_star(_large_star(current).distinct()).distinct(), "component-edges")
+        discard(current)
+        current = following
 
 
 def record_components(edges: DataFrame, records: DataFrame, record: str = "record",
@@ -25,21 +58,11 @@ def record_components(edges: DataFrame, records: DataFrame, record: str = "recor
     """Label every record with the smallest record id of its component.
 
     ``edges`` holds (record, value) pairs; ``records`` holds every record id (records without
-    edges are components of their own). Returns (record, component).
+    edges are components of their own). Returns (record, component). Records that share a value
+    are linked to the smallest of them, never pair by pair.
     """
     links = edges.select(record, value).where(F.col(value).isNotNull()).distinct()
-    links = materialize(links, "component-links")
-    labels = records.select(F.col(record), F.col(record).alias("component")).distinct()
-    labels = materialize(labels, "component-labels")
-    while True:
-        value_labels = (links.join(labels, record)
-                        .groupBy(value).agg(F.min("component").alias("_value_label")))
-        offered = (links.join(value_labels, value)
-                   .groupBy(record).agg(F.min("_value_label").alias("_offered")))
-        updated = (labels.join(offered, record, "left")
-                   .select(record, F.least("component", F.coalesce("_offered", "component")).alias("component"),
-                           (F.col("_offered") < F.col("component")).alias("_changed")))
-        updated = materialize(updated, "component-labels")
-        if updated.where(F.col("_changed")).isEmpty():
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
+    least = links.groupBy(value).agg(F.min(record).alias("_least"))
+    found = connected_components(links.join(least, value).select(record, "_least"))
+    return (records.select(record).distinct().join(found, F.col(record) == found["node"], "left")
+            .select(record, F.coalesce("component", record).alias("component")))

@@ -1,138 +1,75 @@
-"""Numbering, ranking and running sums within groups, safe for very large groups.
-
-``Window.partitionBy(group)`` sends every row of a group to one task. When one customer holds
-a large share of all order lines, that task sorts the share alone while the rest of the
-cluster waits. These operators split such groups:
-
-* Group sizes are counted with a partial (map-side) aggregate. A group is *hot* when it holds
-  more than ``max(hot_rows, total / MAX_HOT_GROUPS)`` rows, so there are at most
-  ``MAX_HOT_GROUPS`` hot keys and their list is safe to broadcast.
-* Other groups take the plain window; none of them exceeds the threshold.
-* Hot groups are range-partitioned on ``(group, order...)``, so each one is cut into several
-  contiguous, sorted slices. The window runs per slice, and every slice is offset by what the
-  same group holds in the slices before it (its row count, or its sum). The offsets table has
-  at most one row per slice and group, i.e. at most ``partitions + hot groups`` rows.
-
-Equal order keys always land in the same slice (range partitioning is a function of the
-key), so ``rank`` ties never straddle a cut. The union of both paths equals the plain window.
+"""Numbering, ranking and running sums within groups of any size.
+
+``Window.partitionBy(group)`` sends every row of a group to one task; a customer holding a large
+share of all order lines then keeps one task busy while the cluster waits. Here every group is
+treated alike: all rows are range-partitioned on ``(group, order...)``, which cuts large groups
+into several contiguous, sorted slices and packs small groups together. The window runs per
+slice and group, and a slice is offset by what its group holds in earlier slices. Only a group
+that continues from an earlier slice has an offset, so there are fewer offsets than slices: that
+is the proven bound of the one broadcast.
+
+Rows with equal order keys always fall into the same slice (the slice is a function of the key),
+so ``rank`` ties never straddle a cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.session import materialize
 
-HOT_ROWS_CONF = "spark.orderhouse.hotGroupRows"
-DEFAULT_HOT_ROWS = 1_000_000
-MAX_HOT_GROUPS = 1000
-
-
-def _hot_threshold(df: DataFrame, hot_rows: int | None) -> int:
-    if hot_rows is not None:
-        return hot_rows
-    return int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-
-
-def _split_hot(df: DataFrame, group: str, hot_rows: int | None):
-    """Return the hot-key DataFrame, or None when no group exceeds the threshold."""
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_gw_rows"))
-    summary = sizes.agg(F.sum("_gw_rows").alias("total"), F.max("_gw_rows").alias("largest")).first()
-    if summary is None or summary["total"] is None:
-        return None
-    threshold = max(_hot_threshold(df, hot_rows), -(-summary["total"] // MAX_HOT_GROUPS))
-    if summary["largest"] <= threshold:
-        return None
-    return sizes.where(F.col("_gw_rows") > threshold).select(group)
-
-
-def _window_in_groups(df: DataFrame, group: str, order: Sequence[Column], kind: str,
-                      out: str, value: str | None) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(*order)
-    if kind == "row_number":
-        expr = F.row_number().over(w)
-    elif kind == "rank":
-        expr = F.rank().over(w)
-    else:
-        expr = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(out, expr)
-
-
-def _sliced_window(df: DataFrame, group: str, order: Sequence[Column], kind: str, out: str,
-                   value: str | None) -> DataFrame:
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sliced = (df.repartitionByRange(parts, F.col(group), *order)
-              .withColumn("_gw_slice", F.spark_partition_id()))
-    # Pin each row's slice: the offsets and the rows must agree on it.
-    sliced = materialize(sliced, "group-slices")
-    local_w = Window.partitionBy("_gw_slice", group).orderBy(*order)
-    if kind == "row_number":
-        local = F.row_number().over(local_w)
-    elif kind == "rank":
-        local = F.rank().over(local_w)
-    else:
-        local = F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_local = sliced.withColumn("_gw_local", local)
-
-    aggs = [F.count(F.lit(1)).alias("_gw_rows")]
-    if kind == "running_sum":
-        aggs.append(F.sum(value).alias("_gw_sum"))
-    slices = sliced.groupBy("_gw_slice", group).agg(*aggs)
-    earlier = Window.partitionBy(group).orderBy("_gw_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        "_gw_slice", group,
-        F.coalesce(F.sum("_gw_rows").over(earlier), F.lit(0)).alias("_gw_rows_before"),
-        (F.sum("_gw_sum").over(earlier) if kind == "running_sum" else F.lit(None)).alias("_gw_sum_before"),
-    )
-    offsets = offsets.withColumnRenamed(group, "_gw_key").withColumnRenamed("_gw_slice", "_gw_key_slice")
-    joined = with_local.join(
-        F.broadcast(offsets),
-        (with_local["_gw_slice"] == offsets["_gw_key_slice"])
-        & with_local[group].eqNullSafe(offsets["_gw_key"]),
-    ).drop("_gw_key", "_gw_key_slice")
-    if kind == "running_sum":
-        both_null = F.col("_gw_local").isNull() & F.col("_gw_sum_before").isNull()
-        combined = F.when(~both_null, F.coalesce(F.col("_gw_sum_before"), F.lit(0))
-                          + F.coalesce(F.col("_gw_local"), F.lit(0)))
-        result = joined.withColumn(out, combined)
-    else:
-        result = joined.withColumn(out, F.col("_gw_rows_before") + F.col("_gw_local"))
-    return result.drop("_gw_slice", "_gw_local", "_gw_rows_before", "_gw_sum_before")
-
-
-def _apply(df: DataFrame, group: str, order: Sequence[Column], kind: str, out: str,
-           value: str | None, hot_rows: int | None) -> DataFrame:
-    hot = _split_hot(df, group, hot_rows)
-    if hot is None:
-        return _window_in_groups(df, group, order, kind, out, value)
-    hot = F.broadcast(hot.withColumnRenamed(group, "_gw_key"))
-    is_hot = df[group].eqNullSafe(hot["_gw_key"])
-    cold = _window_in_groups(df.join(hot, is_hot, "left_anti"), group, order, kind, out, value)
-    warm = _sliced_window(df.join(hot, is_hot, "left_semi"), group, order, kind, out, value)
-    out_type = cold.schema[out].dataType
-    return cold.unionByName(warm.withColumn(out, F.col(out).cast(out_type)))
-
-
-def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], out: str,
-                         hot_rows: int | None = None) -> DataFrame:
+
+def _windowed(df: DataFrame, group: str, order: Sequence[Column], local: Callable, carried: Column,
+              out: str, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``out``: ``local(window)`` within a slice, combined with ``carried`` of earlier slices."""
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sliced = materialize(df.repartitionByRange(parts, F.col(group), *order)
+                         .withColumn("_gw_slice", F.spark_partition_id()), "group-slices")
+    held = sliced.groupBy(F.col("_gw_slice").alias("_gw_held_slice"), F.col(group).alias("_gw_key")).agg(
+        carried.alias("_gw_held"))
+    spread = held.groupBy("_gw_key").agg(F.count(F.lit(1)).alias("_gw_slices")).where("_gw_slices > 1")
+    split = held.join(spread, held["_gw_key"].eqNullSafe(spread["_gw_key"]), "left_semi")
+    earlier = (Window.partitionBy("_gw_key").orderBy("_gw_held_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = split.select("_gw_held_slice", "_gw_key", F.sum("_gw_held").over(earlier).alias("_gw_before"))
+    w = Window.partitionBy("_gw_slice", group).orderBy(*order)
+    rows = sliced.withColumn("_gw_local", local(w))
+    same = (rows["_gw_slice"] == offsets["_gw_held_slice"]) & rows[group].eqNullSafe(offsets["_gw_key"])
+    return (rows.join(F.broadcast(offsets), same, "left")
+            .withColumn(out, combine(F.col("_gw_local"), F.col("_gw_before")))
+            .drop("_gw_slice", "_gw_local", "_gw_held_slice", "_gw_key", "_gw_before"))
+
+
+def _shifted(local: Column, before: Column) -> Column:
+    return (local + F.coalesce(before, F.lit(0))).cast("bigint")
+
+
+def number_within_groups(df: DataFrame, group: str, order: Sequence[Column], out: str) -> DataFrame:
     """``row_number()`` within ``group`` by ``order`` (give a total order for stable output)."""
-    return _apply(df, group, order, "row_number", out, None, hot_rows)
+    return _windowed(df, group, order, lambda w: F.row_number().over(w),
+                     F.count(F.lit(1)), out, _shifted)
 
 
-def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], out: str,
-                       hot_rows: int | None = None) -> DataFrame:
+def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], out: str) -> DataFrame:
     """``rank()`` within ``group`` by ``order``: ties share a rank and leave a gap."""
-    return _apply(df, group, order, "rank", out, None, hot_rows)
+    return _windowed(df, group, order, lambda w: F.rank().over(w),
+                     F.count(F.lit(1)), out, _shifted)
 
 
 def running_sum_within_groups(df: DataFrame, group: str, order: Sequence[Column], value: str,
-                              out: str, hot_rows: int | None = None) -> DataFrame:
-    """Running sum of ``value`` over ``order`` within ``group`` (a ROWS frame up to the row).
+                              out: str) -> DataFrame:
+    """Sum of ``value`` over the rows up to and including each row, within ``group``.
 
-    NULL values add nothing; the sum is NULL while every value so far is NULL.
+    Rows with equal order keys are added in no stated order. NULL values add nothing; the sum is
+    NULL while every value so far is NULL.
     """
-    return _apply(df, group, order, "running_sum", out, value, hot_rows)
+    def combine(local: Column, before: Column) -> Column:
+        return F.coalesce(local + before, local, before)
+
+    def running(w):
+        return F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    return _windowed(df, group, order, running, F.sum(value), out, combine)

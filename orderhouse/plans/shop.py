@@ -245,37 +245,26 @@ def monthly_active_customers(orders: DataFrame) -> DataFrame:
             .orderBy("month_start"))
 
 
-def _known_lines(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct lines whose customer and product both exist, with name and order value."""
-    return (order_lines(orders)
-            .join(customers.select("customer_id", "name"), "customer_id")
-            .join(products.select("product_id", "price"), "product_id")
-            .withColumn("order_value", as_money(line_value("price", "quantity"))))
-
-
-def order_recency_rank(customers: DataFrame, orders: DataFrame,
-                       hot_rows: int | None = None) -> DataFrame:
+def order_recency_rank(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer's lines numbered newest first (NULL dates first, then higher id first)."""
-    lines = order_lines(orders).join(customers.select("customer_id", "name"), "customer_id")
     ranked = number_within_groups(
-        lines, "customer_id",
-        [F.col("order_date").desc_nulls_first(), F.col("order_id").desc()],
-        "recency_rank", hot_rows=hot_rows)
-    return (ranked.select("customer_id", "name", "order_id", "order_date",
-                          F.col("recency_rank").cast("bigint"))
+        order_lines(orders).select("customer_id", "order_id", "order_date"), "customer_id",
+        [F.col("order_date").desc_nulls_first(), F.col("order_id").desc()], "recency_rank")
+    return (ranked.join(customers.select("customer_id", "name"), "customer_id")
+            .select("customer_id", "name", "order_id", "order_date", "recency_rank")
             .orderBy("customer_id", "recency_rank"))
 
 
-def cumulative_spend(customers: DataFrame, products: DataFrame, orders: DataFrame,
-                     hot_rows: int | None = None) -> DataFrame:
+def cumulative_spend(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Running spend per customer, line by line (date ascending with NULLs last, then id)."""
-    lines = _known_lines(customers, products, orders)
+    valued = order_lines(orders).join(products.select("product_id", "price"), "product_id").select(
+        "customer_id", "order_id", "order_date", as_money(line_value("price", "quantity")).alias("order_value"))
     running = running_sum_within_groups(
-        lines, "customer_id",
-        [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()],
-        "order_value", "cumulative_spend", hot_rows=hot_rows)
-    return (running.select("customer_id", "name", "order_id", "order_date", "order_value",
-                           as_money("cumulative_spend").alias("cumulative_spend"))
+        valued, "customer_id", [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()],
+        "order_value", "cumulative_spend")
+    return (running.join(customers.select("customer_id", "name"), "customer_id")
+            .select("customer_id", "name", "order_id", "order_date", "order_value",
+                    as_money("cumulative_spend").alias("cumulative_spend"))
             .orderBy(F.col("customer_id"), F.col("order_date").asc_nulls_last(), F.col("order_id")))
 
 

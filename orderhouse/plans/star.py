@@ -114,14 +114,13 @@ def top_customers_per_month_by_business_key(fact: DataFrame, dim_date: DataFrame
             .orderBy("year", "month", F.col("total_spend").desc_nulls_first(), "customer_id"))
 
 
-def order_rank_by_date(fact: DataFrame, dim_date: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def order_rank_by_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Each customer version's facts ranked oldest first; same-day facts share a rank and
     leave a gap. Facts with a NULL key form one group."""
     facts = dated_facts(fact, dim_date, ("full_date",)).select(
         "order_id", "customer_sk", "order_date_sk", "full_date",
         as_money(_amount()).alias("total_amount"))
-    ranked = rank_within_groups(facts, "customer_sk", [F.col("full_date").asc()], "order_rank",
-                                hot_rows=hot_rows)
+    ranked = rank_within_groups(facts, "customer_sk", [F.col("full_date").asc()], "order_rank")
     return (ranked.select("order_id", "customer_sk", "order_date_sk", "full_date", "total_amount",
                           F.col("order_rank").cast("bigint"))
             .orderBy(F.col("customer_sk").asc_nulls_last(), "order_rank", "order_id"))
@@ -136,16 +135,33 @@ def fact_customer_as_of(fact: DataFrame, dim_date: DataFrame, dim_customers: Dat
     date, then largest key; NULL when none is valid)."""
     facts = (dated_facts(fact.select("order_id", "order_date_sk", "customer_sk"), dim_date, ("full_date",))
              .join(dim_customers.select("customer_sk", "customer_id"), "customer_sk"))
-    versions = dim_customers.select(
-        F.col("customer_id").alias("_v_id"), F.col("customer_sk").alias("_v_sk"),
-        "effective_date", "end_date")
-    candidates = facts.join(
-        versions, (facts["customer_id"] == versions["_v_id"]) & _valid_on(facts["full_date"]), "left")
-    best = F.max(F.when(F.col("_v_sk").isNotNull(), F.struct("effective_date", "_v_sk")))
-    return (candidates.groupBy("order_id", "full_date", "customer_sk", "customer_id")
-            .agg(best.alias("_best"))
-            .select("order_id", "full_date", "customer_sk", "customer_id",
-                    F.col("_best._v_sk").alias("asof_customer_sk")))
+    periods = _periods(dim_customers).withColumnRenamed("customer_id", "_p_id")
+    valid = ((facts["customer_id"] == periods["_p_id"]) & (F.col("full_date") >= F.col("_from"))
+             & (F.col("_until").isNull() | (F.col("full_date") < F.col("_until"))))
+    return facts.join(periods, valid, "left").select(
+        "order_id", "full_date", "customer_sk", "customer_id", F.col("_sk").alias("asof_customer_sk"))
+
+
+def _periods(dim_customers: DataFrame) -> DataFrame:
+    """The history of each key as periods that don't overlap: (customer_id, _from, _until, _sk).
+
+    The day on which a version begins or ends can change the valid version; between two such
+    days it can't. Each period takes its valid version with the latest effective date, then the
+    largest key. A key has few versions, so working on a key's history at once is cheap, and each
+    fact then meets at most one period.
+    """
+    version = F.struct("effective_date", F.col("customer_sk").alias("sk"), "end_date")
+    history = dim_customers.where("effective_date is not null").groupBy("customer_id").agg(
+        F.collect_list(version).alias("_versions"))
+    days = F.array_sort(F.array_distinct(F.filter(
+        F.flatten(F.transform("_versions", lambda v: F.array(v["effective_date"], v["end_date"]))),
+        lambda d: d.isNotNull())))
+    cut = history.withColumn("_days", days).select(
+        "customer_id", "_versions", "_days", F.posexplode("_days").alias("_n", "_from"))
+    best = F.array_max(F.filter("_versions", lambda v: (v["effective_date"] <= F.col("_from"))
+                                & (v["end_date"].isNull() | (F.col("_from") < v["end_date"]))))
+    return (cut.select("customer_id", "_from", F.get("_days", F.col("_n") + 1).alias("_until"),
+                       best["sk"].alias("_sk")).where("_sk is not null"))
 
 
 def customer_snapshot_as_of(dim_customers: DataFrame, as_of: str | _dt.date = "2023-01-01") -> DataFrame:

@@ -3,13 +3,17 @@
 Jobs never invent machine-local folders. Written tables go under the warehouse folder
 (``spark.orderhouse.warehouse`` or, when unset, ``spark.sql.warehouse.dir``), and lineage is
 cut with checkpoints in the folder named by ``spark.checkpoint.dir``. Both are read from the
-session, so on a cluster they point at shared storage.
+session, so on a cluster they point at shared storage; a session on a cluster that names no such
+folder is refused, because executors can't read each other's disks.
 """
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 from datetime import datetime, timezone
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams that remember every order id keep them on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -36,23 +43,26 @@ def build_session(master: str = "local[*]", app_name: str = "orderhouse",
     return builder.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
+def _require_shared(spark: SparkSession, setting: str) -> None:
+    if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        raise ValueError(f"on a cluster, set {setting} to a folder that all executors share")
 
 
 def warehouse_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/orderhouse"
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if root.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse"):  # Spark's default
+            _require_shared(spark, f"{WAREHOUSE_CONF} or spark.sql.warehouse.dir")
+        root += "/orderhouse"
     return root.rstrip("/")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder: ``spark.checkpoint.dir`` or the context's checkpoint folder.
 
-    When neither is set, a folder under the warehouse is registered, so that checkpoints land
-    on the same shared storage as the tables.
+    When neither is set, a local session registers a folder under its warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +70,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        _require_shared(spark, CHECKPOINT_CONF)
         configured = warehouse_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -71,10 +82,7 @@ def new_run_id(label: str) -> str:
     return f"{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared folder, cutting the lineage of ``df``."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+_SCRATCH: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -88,4 +96,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{new_run_id(label)}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    _SCRATCH[written] = path
+    return written
+
+
+def discard(written: DataFrame) -> None:
+    """Remove the files of a table that ``materialize`` returned, once nothing reads it any more."""
+    path = _SCRATCH.pop(written, None)
+    if path is not None:
+        spark = written.sparkSession
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

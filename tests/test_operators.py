@@ -40,18 +40,18 @@ def _plain_window(df, kind, order, value=None):
     return {r[0]: r[1] for r in df.select("order_id", expr).collect()}
 
 
-def test_hot_groups_are_split_and_give_the_plain_window(spark, sf001):
-    # A threshold of 50 rows makes the large customers (and the NULL group) hot.
+def test_groups_cut_into_slices_give_the_plain_window(spark, sf001):
+    # Eight slices over the lines: customer 1 alone spans several of them.
     lines = read_table(spark, sf001, "shop_orders").dropDuplicates(["order_id"]).withColumn(
         "value", F.col("quantity").cast("decimal(20,2)"))
     order = [F.col("order_date").desc_nulls_first(), F.col("order_id").desc()]
-    got = number_within_groups(lines, "customer_id", order, "n", hot_rows=50)
+    got = number_within_groups(lines, "customer_id", order, "n")
     assert {r[0]: r[1] for r in got.select("order_id", "n").collect()} == _plain_window(lines, "row_number", order)
     by_day = [F.to_date("order_date").asc()]
-    got = rank_within_groups(lines, "customer_id", by_day, "n", hot_rows=50)
+    got = rank_within_groups(lines, "customer_id", by_day, "n")
     assert {r[0]: r[1] for r in got.select("order_id", "n").collect()} == _plain_window(lines, "rank", by_day)
     asc = [F.col("order_date").asc_nulls_last(), F.col("order_id")]
-    got = running_sum_within_groups(lines, "customer_id", asc, "value", "n", hot_rows=50)
+    got = running_sum_within_groups(lines, "customer_id", asc, "value", "n")
     assert {r[0]: r[1] for r in got.select("order_id", "n").collect()} == _plain_window(lines, "running_sum", asc, "value")
 
 
