@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import (credentials, decontamination, language, licenses, mixing, quality, simhash,
-                            vector_search)
+from orderhouse.llm import (credentials, decontamination, language, licenses, mixing, quality, repeats,
+                            simhash, vector_search)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     vectors = vector_search.quantize(table(spark, root, "embeddings"), "embedding", scale=64)
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    return repeats.remove_repeats(table(spark, root, "documents")).drop("kept")
