@@ -81,7 +81,9 @@ class Search:
         if not len(rows):
             return
         if not ball.children:
-            self.compare(rows, vectors[ball.start:ball.stop], ids[ball.start:ball.stop])
+            for start in range(ball.start, ball.stop, LEAF_ROWS):  # a ball of equal vectors isn't split
+                stop = min(start + LEAF_ROWS, ball.stop)
+                self.compare(rows, vectors[start:stop], ids[start:stop])
             return
         left, right = ball.children
         first = self.bound(left, rows) >= self.bound(right, rows)
