@@ -41,7 +41,6 @@ TEMPLATES = (
 )
 MAX_TEMPLATES = 200
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_END = r"\n\s*\n"
 
 
@@ -86,7 +85,7 @@ def label_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] =
     if len(templates) > MAX_TEMPLATES:
         raise ValueError(f"at most {MAX_TEMPLATES} templates; they become part of the query")
     text = F.coalesce(F.col("text"), F.lit(""))
-    named = "|".join(p.replace(" ", BETWEEN) for p in PHRASES)
+    last_words = F.array(*(F.lit(w) for w in sorted({p.split()[-1] for p in PHRASES})))
     vocabulary = sorted({w for _, t in templates for w in _template_words(t)})
     counts = word_frequencies(documents, vocabulary) if vocabulary else {}
     order = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts[w], w)))}
@@ -106,11 +105,11 @@ def label_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] =
             b, _template_words(template), order, threshold)))
 
     none = F.array().cast("array<int>")
-    found = base.select("*", F.when(F.col("_text").rlike(f"(?i){named}"), F.array(*map(places, PHRASES))).otherwise(
+    found = base.select("*", F.when(F.arrays_overlap("_words", last_words), F.array(*map(places, PHRASES))).otherwise(
         F.array(*[none] * len(PHRASES))).alias("_places"))
     blocks = F.transform(F.split("_text", BLOCK_END), lambda b: F.array_distinct(_words(b)))
     if rare:
-        opened = F.col("_text").rlike("(?i)" + "|".join(map(re.escape, rare)))
+        opened = F.arrays_overlap("_words", F.array(*map(F.lit, rare)))
         found = found.select("*", F.when(opened, blocks).alias("_blocks")).select(
             "*", F.when(F.col("_blocks").isNotNull(), F.array(*(share(t) for _, t in templates))).alias("_shares"))
     else:
