@@ -4,13 +4,14 @@ schema, applies customer changes and writes every report table.
 Steps, in order (each writes into the store, so a failed run leaves the previous versions of
 every table readable):
 
-1. Check the customer and product exports; write their violation reports, and the tables
-   themselves when clean.
+1. Check the customer and product exports; write their violation reports and the clean rows.
 2. Split order lines into clean lines and a quarantine; ingest new order requests after
    the highest order id in use.
 3. Merge the product export into the product dimension, apply the customer change feed,
    then record differences between the customer export and the dimension as new versions.
-4. Extend the calendar to cover every order date; add facts for clean lines not yet loaded.
+4. Extend the calendar to cover every order date; put every order line beside the exported facts.
+   The exported facts number other sales, so lines get ids above theirs and keep their own
+   order id in ``source_order_id``.
 5. Check the star's references and the customer dimension; write the report tables.
 
 Returns one row per written table: step, table_name, rows.
@@ -18,6 +19,8 @@ Returns one row per written table: step, table_name, rows.
 
 from __future__ import annotations
 
+from inspect import signature
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,19 @@ from orderhouse.sources.specs import FACT_ORDERS_STORED
 SUMMARY = T.StructType([T.StructField("step", T.StringType()), T.StructField("table_name", T.StringType()),
                         T.StructField("rows", T.LongType())])
 
+#: Every report on the shop's tables and the star; their parameters name the tables they read.
+REPORTS = (
+    shop.multi_product_customers, shop.customer_spend, shop.customer_spend_summary, shop.customers_without_orders,
+    shop.products_never_ordered, shop.latest_order_per_customer, shop.inactive_customers,
+    shop.customer_category_spend, shop.top_customers_per_category, shop.customer_lifetime_summary,
+    shop.top_products_by_quantity, shop.product_sales_summary, shop.top_product_per_category, shop.monthly_revenue,
+    shop.monthly_active_customers, shop.order_recency_rank, shop.cumulative_spend, shop.orders_enriched,
+    star.customer_history, star.revenue_by_category, star.revenue_by_month, star.revenue_by_weekday,
+    star.revenue_by_category_month, star.changed_customers, star.top_customers_per_month,
+    star.top_customers_per_month_by_business_key, star.order_rank_by_date, star.fact_customer_as_of,
+    star.customer_snapshot_as_of, star.denormalize_fact_orders,
+)
+
 
 def nightly_warehouse_refresh(spark: SparkSession, root: str, store: TableStore | None = None,
                               as_of: str = "2025-01-01") -> DataFrame:
@@ -51,8 +67,8 @@ def nightly_warehouse_refresh(spark: SparkSession, root: str, store: TableStore
     for name, batch, violations in (("customers", customers, loads.customer_violations(customers)),
                                     ("products", products, loads.product_violations(products))):
         found = put("load", f"{name}_violations", violations)
-        if found.isEmpty():
-            put("load", name, batch)
+        faulty = found.select(F.col("row_key").alias("_faulty")).distinct()
+        put("load", name, batch.join(faulty, F.col(batch.columns[0]).eqNullSafe(F.col("_faulty")), "left_anti"))
 
     # 2. order lines and new requests
     classified = put("orders", "orders_classified", loads.quarantine_orders(orders, customers, products))
@@ -81,27 +97,22 @@ def nightly_warehouse_refresh(spark: SparkSession, root: str, store: TableStore
               .agg(F.min("d").alias("first_day"), F.max("d").alias("last_day")))
     new_calendar = put("star", "dim_date", dims.calendar(bounds.where(F.col("first_day").isNotNull())))
     stored_facts = apply_generated(facts, FACT_ORDERS_STORED)
-    unloaded = all_orders.join(facts.select("order_id"), "order_id", "left_anti")
-    added = dims.build_fact_orders(unloaded, products, new_customers, new_products)
-    new_facts = put("star", "fact_orders", stored_facts.unionByName(added))
+    highest = facts.agg(F.max("order_id")).first()[0] or 0
+    added = dims.build_fact_orders(all_orders, products, new_customers, new_products).withColumn(
+        "source_order_id", F.col("order_id")).withColumn("order_id", F.col("order_id") + highest)
+    new_facts = put("star", "fact_orders", stored_facts.unionByName(added, allowMissingColumns=True))
 
     # 5. checks and reports
     put("checks", "fact_reference_faults", star.check_fact_references(new_facts, new_calendar,
                                                                        new_customers, new_products))
     put("checks", "dim_customer_faults", star.check_dim_customers(new_customers))
-    reports = {
-        "customer_spend_summary": shop.customer_spend_summary(customers, products, all_orders),
-        "monthly_revenue": shop.monthly_revenue(products, all_orders),
-        "top_customers_per_category": shop.top_customers_per_category(customers, products, all_orders),
-        "top_product_per_category": shop.top_product_per_category(products, all_orders),
-        "revenue_by_category": star.revenue_by_category(new_facts, new_products),
-        "revenue_by_month": star.revenue_by_month(new_facts, new_calendar),
-        "top_customers_per_month": star.top_customers_per_month(new_facts, new_calendar),
-        "report_totals": reconcile.report_totals(customers, products, all_orders, new_facts,
-                                                 new_calendar, new_products),
-    }
-    for name, report in reports.items():
-        put("reports", name, report)
+    tables = {"customers": customers, "products": products, "orders": all_orders, "fact": new_facts,
+              "dim_date": new_calendar, "dim_customers": new_customers, "dim_products": new_products}
+    for report in REPORTS:
+        inputs = [tables[name] for name in signature(report).parameters if name in tables]
+        put("reports", report.__name__, report(*inputs))
+    put("reports", "report_totals", reconcile.report_totals(customers, products, all_orders, new_facts,
+                                                            new_calendar, new_products))
     store.publish_view("customer_spend_summary")
 
     counts = [(step, name, store.read(name).count()) for step, name in written]

@@ -1,8 +1,8 @@
 """Learned enrichments: product categories from names, and revenue forecasts per category.
 
-Both run on Spark: the classifier is a Spark ML pipeline (head-noun terms of the name, hashed,
-into a multinomial logistic regression), trained and applied as distributed jobs; the forecast is a per-category trend
-and seasonality fit written with aggregate functions, so no history is collected anywhere.
+Both run on Spark: the classifier is a Spark ML pipeline (words and head noun of the name, hashed,
+into a multinomial logistic regression), trained and applied as distributed jobs; the forecast is a
+per-category level written with aggregate functions, so no history is collected anywhere.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def labelled_products(products: DataFrame) -> DataFrame:
 
 
 def name_features(df: DataFrame, head_words: int = 2) -> DataFrame:
-    """The head of the product noun phrase: its last word and last two words.
+    """Every word of the name, and the head of its noun phrase: the last word and last two words.
 
     Product names read brand, style, product noun, code ("Kelmor Compact Water Bottle
     F213"); the category lives in the head noun at the end. Tokens with digits (codes) are
@@ -35,15 +35,15 @@ def name_features(df: DataFrame, head_words: int = 2) -> DataFrame:
     words = F.filter(F.split(F.lower(F.trim("name")), r"\s+"), lambda w: w.rlike(r"^\p{L}+$"))
     tails = [F.concat(F.lit(f"tail{k}:"), F.array_join(F.slice(words, -k, k), " "))
              for k in range(1, head_words + 1)]
-    return df.withColumn("name_terms", F.array(*tails))
+    return df.withColumn("name_terms", F.concat(words, F.array(*tails)))
 
 
 def category_pipeline(num_features: int = 1 << 14) -> Pipeline:
-    """Hashed head-noun terms into a multinomial logistic regression (L2-regularised)."""
+    """Hashed name terms into a multinomial logistic regression (L2-regularised)."""
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
         HashingTF(inputCol="name_terms", outputCol="features", numFeatures=num_features),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
 
 
@@ -99,28 +99,28 @@ def _month_index(col: str) -> F.Column:
     return F.year(col) * 12 + F.month(col) - 1
 
 
-def forecast_from_history(history: DataFrame, horizon: int = 3, recent_months: int = 36) -> DataFrame:
-    """Level forecast per category: the mean revenue of its last ``recent_months`` months,
-    for each of the ``horizon`` months after its last month.
+def forecast_from_history(history: DataFrame, horizon: int = 3) -> DataFrame:
+    """Level forecast per category for the ``horizon`` months after the latest month of all.
 
-    Monthly category revenue here is noisy; in backtests a fitted trend with calendar-month
-    factors lost to a flat mean, so the forecast is a level over a long recent window, which
-    still follows a shift in the level. ``forecast_backtest`` reports its error next to the
-    mean of the whole history. Each category is a group of at most ``recent_months`` rows.
+    The level is the mean over every month since the category's first sale; months without sales
+    count as 0. Monthly category revenue here is noisy: in backtests a fitted trend with
+    calendar-month factors lost to the mean.
     """
-    latest_first = Window.partitionBy("category").orderBy(F.col("month_start").desc())
-    recent = history.withColumn("_back", F.row_number().over(latest_first)).where(F.col("_back") <= recent_months)
-    level = recent.groupBy("category").agg(
-        F.avg(F.col("revenue").cast("double")).alias("level"),
-        F.max(_month_index("month_start")).cast("bigint").alias("last_t"))
+    index = _month_index("month_start").cast("bigint")
+    totals = history.groupBy("category").agg(
+        F.sum(F.col("revenue").cast("double")).alias("total"), F.min(index).alias("first"), F.max(index).alias("last"))
+    latest = F.max("last").over(Window.partitionBy(F.lit(0)))  # one row per category
+    level = totals.select("category", "total", "first", latest.alias("latest")).select(
+        "category", (F.col("total") / (F.col("latest") - F.col("first") + 1)).alias("level"), "latest")
     steps = level.select("category", "level",
-                         F.explode(F.sequence(F.col("last_t") + 1, F.col("last_t") + horizon)).alias("t"))
-    year = F.floor(F.col("t") / 12).cast("int")
-    month = (F.col("t") % 12 + 1).cast("int")
-    return steps.select(
-        "category",
-        F.make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)).alias("month_start"),
-        as_money(F.col("level")).alias("forecast_revenue"))
+                         F.explode(F.sequence(F.col("latest") + 1, F.col("latest") + horizon)).alias("t"))
+    return steps.select("category", _month_of(F.col("t")).alias("month_start"),
+                        as_money(F.col("level")).alias("forecast_revenue"))
+
+
+def _month_of(index: F.Column) -> F.Column:
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1), zero, zero, zero)
 
 
 def forecast_monthly_revenue(products: DataFrame, orders: DataFrame, horizon: int = 3) -> DataFrame:
@@ -129,24 +129,23 @@ def forecast_monthly_revenue(products: DataFrame, orders: DataFrame, horizon: in
 
 
 def forecast_backtest(products: DataFrame, orders: DataFrame, horizon: int = 3) -> DataFrame:
-    """Fit without each category's last ``horizon`` months and compare with what happened.
+    """Forecast the last ``horizon`` months of all from the months before and compare.
 
-    Returns per category: mean absolute error of the forecast and of a flat forecast (the
-    mean of the whole training history), the simplest baseline.
+    Returns per category the mean absolute error of the forecast and of the simplest baseline, the
+    mean of its earlier months with sales. A month without sales counts as 0.
     """
     history = category_month_revenue(products, orders)
-    w = Window.partitionBy("category").orderBy(F.col("month_start").desc())
-    ranked = history.withColumn("_back", F.row_number().over(w))
-    train = ranked.where(F.col("_back") > horizon).drop("_back")
-    test = ranked.where(F.col("_back") <= horizon).drop("_back")
-    predicted = forecast_from_history(train, horizon).withColumnRenamed("category", "_p_category") \
-        .withColumnRenamed("month_start", "_p_month")
-    flat = (train.groupBy("category").agg(F.avg(F.col("revenue").cast("double")).alias("flat"))
-            .withColumnRenamed("category", "_f_category"))
-    both = (test.join(predicted, test["category"].eqNullSafe(predicted["_p_category"])
-                      & (test["month_start"] == predicted["_p_month"]), "left")
-            .join(flat, test["category"].eqNullSafe(flat["_f_category"]), "left"))
-    actual = F.col("revenue").cast("double")
+    latest = F.max(_month_index("month_start")).over(Window.partitionBy(F.lit(0)))  # a row per category and month
+    ranked = history.withColumn("_back", latest - _month_index("month_start"))
+    train = ranked.where(F.col("_back") >= horizon).drop("_back")
+    test = ranked.where(F.col("_back") < horizon).select(
+        F.col("category").alias("_t_category"), F.col("month_start").alias("_t_month"), "revenue")
+    flat = train.groupBy(F.col("category").alias("_f_category")).agg(F.avg(F.col("revenue").cast("double")).alias("flat"))
+    predicted = forecast_from_history(train, horizon)
+    both = (predicted.join(test, predicted["category"].eqNullSafe(test["_t_category"])
+                           & (predicted["month_start"] == test["_t_month"]), "left")
+            .join(flat, predicted["category"].eqNullSafe(flat["_f_category"])))
+    actual = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
     return both.groupBy("category").agg(
-        F.avg(F.abs(actual - F.coalesce(F.col("forecast_revenue").cast("double"), F.lit(0.0)))).alias("model_mae"),
+        F.avg(F.abs(actual - F.col("forecast_revenue").cast("double"))).alias("model_mae"),
         F.avg(F.abs(actual - F.col("flat"))).alias("flat_mae"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
 import tempfile
 
 from pyspark.sql import functions as F
@@ -35,9 +37,24 @@ def test_imputation_writes_beside_the_category(spark, sf001):
 def test_forecast_covers_the_next_months_of_every_category(spark, sf001):
     store = _store(spark)
     fc = learning.forecast_monthly_revenue(spark, sf001, store, horizon=3)
-    per_category = fc.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.min("forecast_revenue").alias("lo"))
-    assert all(r["n"] == 3 and r["lo"] >= 0 for r in per_category.collect())
-    assert store.read("revenue_forecast_backtest").count() == per_category.count()
+    latest = learning_plans.category_month_revenue(*(read_table(spark, sf001, t) for t in ("products", "shop_orders"))).agg(
+        F.max("month_start")).first()[0]
+    months = {(latest.year * 12 + latest.month - 1 + i) for i in (1, 2, 3)}
+    found = {}
+    for r in fc.collect():
+        found.setdefault(r.category, set()).add(r.month_start.year * 12 + r.month_start.month - 1)
+        assert r.forecast_revenue >= 0
+    assert all(m == months for m in found.values())
+    errors = store.read("revenue_forecast_backtest").collect()
+    assert sum(r.model_mae for r in errors) <= sum(r.flat_mae for r in errors) * 1.0001
+
+
+def test_months_without_sales_count_as_nothing_sold(spark):
+    rows = [("a", dt.datetime(2024, 1, 1), Decimal(90)), ("a", dt.datetime(2024, 3, 1), Decimal(30)), ("b", dt.datetime(2024, 5, 1), Decimal(7))]
+    history = spark.createDataFrame(rows, "category string, month_start timestamp_ntz, revenue decimal(10,2)")
+    got = {(r.category, r.month_start.month): float(r.forecast_revenue)
+           for r in learning_plans.forecast_from_history(history, 2).collect()}
+    assert got == {("a", 6): 24.0, ("a", 7): 24.0, ("b", 6): 7.0, ("b", 7): 7.0}
 
 
 def test_rejected_batch_leaves_the_table_unchanged(spark, sf001):
