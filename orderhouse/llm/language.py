@@ -30,7 +30,7 @@ BLOCK = 1 << 20
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Counts of hashed n-grams, or None without a letter."""
     letters = NOT_LETTERS.sub(" ", text or "").strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # what is left may also be signs such as a raised 2
         return None
     data = np.frombuffer(f" {letters.lower()} ".encode(), np.uint8)
     counts = np.zeros(DIMENSIONS)
