@@ -7,8 +7,9 @@ are then compared word by word, and the hit stands when enough words of the wind
 
 Everything runs in generated code inside one scan of the documents: positions come from a
 generator and read the document's word array in place, so neither words nor positions are ever
-shuffled. The index is broadcast in blocks of a fixed number of seeds; a larger benchmark means
-more blocks, each with its own pass over the documents.
+shuffled. The index is broadcast in blocks of a fixed number of seeds, each with the hashes of at
+most ``WINDOW`` words around it, so a block has a fixed size however long the items are. A larger
+benchmark means more blocks, each with its own pass over the documents.
 """
 
 from __future__ import annotations
@@ -46,9 +47,8 @@ def _positions(words: str, span: int, times: int = 1) -> Column:
     return F.explode(F.when(full > 0, F.sequence(F.lit(0), full - 1)).otherwise(F.array().cast("array<int>")))
 
 
-def _window(words: str, start: Column) -> Column:
-    """The words compared around a seed, which may begin less than LEAD words into the text."""
-    lead = F.least(F.lit(LEAD), F.col("item_start"), F.col("_p"))
+def _window(words: str, start: Column, lead: Column) -> Column:
+    """The words compared around a seed at ``start``, ``lead`` of them before it."""
     return F.slice(words, start - lead + 1, F.lit(WINDOW - LEAD) + lead)
 
 
@@ -60,14 +60,16 @@ def _seeded(rows: DataFrame, words: str, masks: Sequence[str]) -> DataFrame:
 
 
 def benchmark_seeds(benchmark: DataFrame, masks: Sequence[str] = MASKS) -> DataFrame:
-    """(seed, item_id, item_start, item_words) for every span of every item.
+    """(seed, item_id, item_lead, item_words) for every span of every item.
 
-    Items under ``len(mask)`` words are too short to tell from chance and give no seed, as do null
+    ``item_words`` are hashes of the words around the span, the first ``item_lead`` before it. Items under ``len(mask)`` words are too short to tell from chance and give no seed, as do null
     texts.
     """
     items = benchmark.select("item_id", F.filter(_words("text"), lambda w: w != "").alias("_w"))
+    lead = F.least(F.lit(LEAD), F.col("_p"))
     return _seeded(items, "_w", masks).select(
-        F.col("_seed").alias("seed"), "item_id", F.col("_p").alias("item_start"), F.col("_w").alias("item_words"))
+        F.col("_seed").alias("seed"), "item_id", lead.alias("item_lead"),
+        F.transform(_window("_w", F.col("_p"), lead), lambda w: F.xxhash64(w)).alias("item_words"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_agreement: float = 0.8,
@@ -86,14 +88,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_agreement: float
     # From the generator to the join everything must compile: higher-order functions there would
     # make Spark copy the word array for every position. They only come after the join.
     spots = _seeded(documents.select("doc_id", *document_key(), _words("text").alias("_words")), "_words", masks)
+    lead = F.least("item_lead", "_p")  # a seed may begin less than LEAD words into either text
     found = []
     for block in range(blocks):
         index = seeds if blocks == 1 else seeds.where(F.pmod("seed", F.lit(blocks)) == block)
         found.append(spots.join(F.broadcast(index), F.col("_seed") == index["seed"]).select(
-            "doc_id", *KEY_COLUMNS, "item_id", _window("_words", F.col("_p")).alias("_here"),
-            _window("item_words", F.col("item_start")).alias("_there")))
+            "doc_id", *KEY_COLUMNS, "item_id", _window("_words", F.col("_p"), lead).alias("_here"),
+            _window("item_words", F.col("item_lead"), lead).alias("_there")))
     # A window ends with the item; words that the document lacks there count as different.
-    equal = F.size(F.filter(F.zip_with("_here", "_there", lambda a, b: a == b), lambda same: same))
+    equal = F.size(F.filter(F.zip_with("_here", "_there", lambda a, b: F.xxhash64(a) == b), lambda same: same))
     return (reduce(DataFrame.unionAll, found).groupBy("doc_id", *KEY_COLUMNS, "item_id")
             .agg(F.max(equal / F.size("_there")).alias("agreement"), F.count(F.lit(1)).alias("hits"))
             .where(F.col("agreement") >= min_agreement))
