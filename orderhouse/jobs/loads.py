@@ -13,28 +13,44 @@ from orderhouse.sources import TableStore
 from orderhouse.sources.specs import CUSTOMERS, ORDERS, PRODUCTS
 
 
-def _checked_write(store: TableStore, table: str, batch: DataFrame, violations: DataFrame) -> DataFrame:
+def _checked_write(store: TableStore, table: str, batch: DataFrame, violations: DataFrame,
+                   append: bool = False) -> DataFrame:
     """Store the violations; write the batch only when there are none. Returns violations."""
     found = store.write(f"{table}_violations", violations)
     if found.isEmpty():
-        store.write(table, batch)
+        before = store.read(table).count() if append and store.exists(table) else 0
+        written = (store.append if append else store.write)(table, batch)
+        if written.count() - before != batch.count():
+            raise RuntimeError(f"{table} doesn't hold the rows of its batch; is another job writing to it?")
     return found
 
 
+def _stored(store: TableStore, table: str, append: bool) -> DataFrame | None:
+    return store.read(table) if append and store.exists(table) else None
+
+
 def load_customers(spark: SparkSession, root: str, store: TableStore | None = None,
-                   now: str | None = None) -> DataFrame:
-    """Checked load of the customer export; returns the violations (empty when loaded)."""
+                   now: str | None = None, append: bool = False) -> DataFrame:
+    """Checked load of the customer export; returns the violations (empty when loaded).
+
+    The export replaces the table. With ``append`` it is added instead, and a row whose key or
+    email is already stored refuses the batch like any other violation.
+    """
     store = store_for(spark, store, "load_customers")
     (batch,) = load(spark, root, "customers")
     batch = apply_defaults(batch, CUSTOMERS, now)
-    return _checked_write(store, "customers", batch, loads.customer_violations(batch))
+    found = loads.customer_violations(batch, _stored(store, "customers", append))
+    return _checked_write(store, "customers", batch, found, append)
 
 
-def load_products(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def load_products(spark: SparkSession, root: str, store: TableStore | None = None,
+                  append: bool = False) -> DataFrame:
+    """Checked load of the product export, like ``load_customers``."""
     store = store_for(spark, store, "load_products")
     (batch,) = load(spark, root, "products")
     batch = apply_defaults(batch, PRODUCTS)
-    return _checked_write(store, "products", batch, loads.product_violations(batch))
+    found = loads.product_violations(batch, _stored(store, "products", append))
+    return _checked_write(store, "products", batch, found, append)
 
 
 def load_shop_orders(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -73,24 +89,42 @@ def resolve_order_keys(spark: SparkSession, root: str) -> DataFrame:
                            "product_matches")
 
 
+def _next_order_id(store: TableStore) -> int:
+    """One above every order id issued, announced or stored so far."""
+    used = [store.last_issued("order_id")]
+    for table in ("orders", "order_requests_numbered"):
+        if store.exists(table):
+            used.append(store.read(table).agg(F.max("order_id")).first()[0])
+    return 1 + max((i for i in used if i is not None), default=0)
+
+
 def ingest_order_requests(spark: SparkSession, root: str, store: TableStore | None = None,
                           next_order_id: int | None = None) -> DataFrame:
     """Resolve, number and check a request batch; append accepted lines to ``orders`` and
-    refused ones, with their reasons, to ``order_requests_quarantine``.
+    refused ones, with their reasons, to ``order_requests_quarantine``. Returns the lines added.
 
-    Order ids continue the store's order-id sequence unless ``next_order_id`` is given.
+    Order ids continue the store's order-id sequence unless ``next_order_id`` is given. They are
+    noted in ``order_requests_numbered`` before any line is appended, so a run that stops halfway
+    can simply be repeated: requests whose lines are in ``orders`` are passed over, the others get
+    new ids, and no id is issued twice.
     """
     store = store_for(spark, store, "ingest_order_requests")
     requests, customers, products = load(spark, root, "order_requests", "customers", "products")
     if next_order_id is None:
-        last = store.last_issued("order_id")
-        next_order_id = 1 if last is None else last + 1
+        next_order_id = _next_order_id(store)
+    if store.exists("orders") and store.exists("order_requests_numbered"):
+        ingested = store.read("order_requests_numbered").join(store.read("orders"), "order_id", "left_semi")
+        requests = requests.join(ingested, "request_id", "left_anti")
     classified = store.write("order_requests_classified",
                              loads.classify_requests(requests, customers, products))
     accepted = store.write("order_requests_accepted", loads.number_accepted(classified, next_order_id))
+    store.append("order_requests_numbered", accepted.select("request_id", "order_id"))
     store.append("orders", accepted.select("order_id", "customer_id", "product_id", "quantity",
                                            "order_date"))
-    store.append("order_requests_quarantine", loads.refused_requests(classified))
+    refused = loads.refused_requests(classified)
+    if store.exists("order_requests_quarantine"):
+        refused = refused.join(store.read("order_requests_quarantine"), "request_id", "left_anti")
+    store.append("order_requests_quarantine", refused)
     store.record_issued_from("order_id", accepted, "order_id")
     return accepted
 
@@ -126,27 +160,32 @@ def delete_products_restrict(spark: SparkSession, root: str, store: TableStore |
 
 
 def cluster_orders_by_customer(spark: SparkSession, root: str, store: TableStore | None = None,
-                               buckets: int = 16, table: str = "orders_by_customer") -> DataFrame:
+                               buckets: int | None = None, table: str = "orders_by_customer",
+                               rows_per_file: int = 20_000_000) -> DataFrame:
     """Write the order lines as a catalog table bucketed and sorted by customer_id.
 
     Joins and aggregations on customer_id against this table need no shuffle of it, and a
-    lookup of one customer reads a single bucket. The bucketed write happens inside the
-    input tasks (each writes its rows into per-bucket files), so one very large customer
-    never concentrates the write in one task.
+    lookup of one customer reads a single bucket. Unless ``buckets`` is given, there is one for
+    every ``rows_per_file`` lines, and 16 at least. A bucket is one file; one that a very large
+    customer fills beyond ``rows_per_file`` is written as several, each by its own task.
     """
     store = store_for(spark, store, "cluster_orders_by_customer")
     (orders,) = load(spark, root, "shop_orders")
+    buckets = buckets or max(16, -(-orders.count() // rows_per_file))
+    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))  # as the bucketed writer chooses it
+    files = orders.groupBy(bucket.alias("_bucket")).agg(
+        F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    dealt = (orders.withColumn("_bucket", bucket).join(F.broadcast(files), "_bucket")
+             .repartition(buckets, "_bucket", F.pmod(F.xxhash64("order_id"), F.col("_files")))
+             .select(*orders.columns))
     path = store.next_version_path(table)
-    (orders.write.mode("overwrite").format("parquet")
+    (dealt.write.mode("overwrite").format("parquet")
      .bucketBy(buckets, "customer_id").sortBy("customer_id")
      .option("path", path).saveAsTable(table))
     return spark.table(table)
 
 
 def customer_lines(spark: SparkSession, table: str, customer_id: int) -> DataFrame:
-    """Lines of one customer from a table written by ``cluster_orders_by_customer``.
-
-    Bucket pruning applies when the scan is bucketed; set
-    ``spark.sql.sources.bucketing.autoBucketedScan.enabled=false`` so a bare filter keeps it.
-    """
+    """Lines of one customer from a table written by ``cluster_orders_by_customer``; reads one
+    bucket."""
     return spark.table(table).where(F.col("customer_id") == F.lit(customer_id))

@@ -6,10 +6,12 @@ import datetime as dt
 from decimal import Decimal
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.jobs import dimensions, learning, loads
 from orderhouse.plans import learning as learning_plans
+from orderhouse.plans.loads import product_violations
 from orderhouse.sources import TableStore, read_table
 
 
@@ -77,6 +79,59 @@ def test_order_ids_continue_across_loads_and_truncates(spark, sf001):
     assert second.agg(F.min("order_id")).first()[0] == top + 1
 
 
+def test_repeated_ingestion_adds_nothing(spark, sf001):
+    store = _store(spark)
+    first = loads.ingest_order_requests(spark, sf001, store).count()
+    refused = store.read("order_requests_quarantine").count()
+    assert loads.ingest_order_requests(spark, sf001, store).count() == 0
+    assert store.read("orders").count() == first and store.read("order_requests_quarantine").count() == refused
+
+
+def test_ingestion_that_stopped_halfway_can_be_repeated(spark, sf001, monkeypatch):
+    for stop_before in ("orders", "order_requests_quarantine"):
+        store, append = _store(spark), TableStore.append
+
+        def failing(self, name, df):
+            if name == stop_before:
+                raise ConnectionError("made-up failure")
+            return append(self, name, df)
+
+        monkeypatch.setattr(TableStore, "append", failing)
+        with pytest.raises(ConnectionError):
+            loads.ingest_order_requests(spark, sf001, store)
+        monkeypatch.setattr(TableStore, "append", append)
+        loads.ingest_order_requests(spark, sf001, store)
+        announced, orders = store.read("order_requests_numbered"), store.read("orders")
+        assert announced.count() == announced.select("order_id").distinct().count()
+        kept = announced.join(orders, "order_id")
+        assert kept.count() == orders.count() == announced.select("request_id").distinct().count()
+
+
+def test_appended_rows_are_checked_against_stored_ones(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "customer_id bigint, name string, email string, created_at timestamp_ntz"
+
+    def export(*rows):
+        spark.createDataFrame([(*r, None) for r in rows], schema).write.mode("overwrite").parquet(f"{root}/customers.parquet")
+
+    store = _store(spark)
+    export((1, "Ann", "a@x"), (2, "Bo", "b@x"))
+    assert loads.load_customers(spark, root, store).isEmpty() and store.read("customers").count() == 2
+    export((3, "Cy", "c@x"), (4, "Di", "a@x"), (2, "Ed", "e@x"))
+    found = loads.load_customers(spark, root, store, append=True)
+    assert {(r.rule, r.row_key) for r in found.collect()} == {("unique", 4), ("primary_key", 2)}
+    assert store.read("customers").count() == 2
+    export((3, "Cy", "c@x"))
+    assert loads.load_customers(spark, root, store, append=True).isEmpty() and store.read("customers").count() == 3
+
+
+def test_prices_that_overflow_their_type_are_reported(spark):
+    rows = spark.createDataFrame([(1, "Cup", "Home", Decimal("123456789.00")), (2, "Pan", "Home", Decimal("5.00"))],
+                                 "product_id bigint, name string, category string, price decimal(20,2)")
+    found = product_violations(rows).collect()
+    assert [(r.rule, r.row_key, r.column_name) for r in found] == [("overflow", 1, "price")]
+
+
 def test_surrogate_keys_continue_after_a_rebuild(spark, sf001):
     store = _store(spark)
     first = dimensions.build_dim_products(spark, sf001, store)
@@ -86,12 +141,24 @@ def test_surrogate_keys_continue_after_a_rebuild(spark, sf001):
 
 
 def test_one_customer_lookup_reads_one_bucket(spark, sf001):
-    store = _store(spark)
-    table = loads.cluster_orders_by_customer(spark, sf001, store, buckets=8, table="orders_by_customer_test")
-    assert table.count() == read_table(spark, sf001, "shop_orders").count()
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    table = loads.cluster_orders_by_customer(spark, sf001, _store(spark), buckets=8, table="orders_by_customer_test")
+    orders = read_table(spark, sf001, "shop_orders")
+    assert table.exceptAll(orders).isEmpty() and table.count() == orders.count()
+    lookup = loads.customer_lines(spark, "orders_by_customer_test", 1)
+    assert lookup.count() == orders.where("customer_id = 1").count()
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")  # so that the plan names the buckets
     try:
-        plan = loads.customer_lines(spark, "orders_by_customer_test", 1)._jdf.queryExecution().executedPlan().toString()
-        assert "SelectedBucketsCount: 1 out of 8" in plan
+        lookup = loads.customer_lines(spark, "orders_by_customer_test", 1)
+        assert "SelectedBucketsCount: 1 out of 8" in lookup._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+
+
+def test_buckets_follow_the_data_and_have_few_files(spark, sf001):
+    orders = read_table(spark, sf001, "shop_orders").count()
+    table = loads.cluster_orders_by_customer(spark, sf001, _store(spark), table="orders_by_size_test", rows_per_file=1000)
+    files = [f.rsplit("_", 1)[1].split(".")[0] for f in table.inputFiles()]
+    buckets = -(-orders // 1000)
+    assert len(set(files)) <= buckets and len(files) <= 2 * buckets  # the largest customer fills several files
+    largest = table.where("customer_id = 1").select(F.input_file_name()).distinct().count()
+    assert 1 < largest <= 10
