@@ -161,3 +161,8 @@ class TableStore:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _FileSystem(spark).exists(path)
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none when it doesn't exist."""
+    return _FileSystem(spark).list_dirs(path)
