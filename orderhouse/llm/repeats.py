@@ -11,9 +11,11 @@ only those that still share their digits with another:
 2. *Runs.* The second digit is the whole run. One that equals an earlier run is repeated as a whole;
    only the first of each kind goes on, if its anchor also occurs in other runs.
 3. *Windows.* What is left are the edges of passages. Their windows are compared one by one; equal
-   ones are exactly the repeated windows.
+   ones are exactly the repeated windows. The edges of one passage meet by anchor. Where they are
+   many, each window goes by its own digit instead, so no task gets all edges of a passage that
+   begins in very many different contexts.
 
-Positions are (doc_id, byte). Digits are 64-bit hashes. Runs that repeat within one batch are settled
+Positions are (doc_id, byte). Digits are 64-bit hashes. Runs and windows that repeat within one batch are settled
 before the shuffle, so a passage that a third of all documents share reaches the sort once per batch.
 """
 
@@ -39,6 +41,10 @@ BASE = U64(0x9E3779B97F4A7C15)
 #: Layout of a run in one number, from the top: first window, windows less one, distance of the
 #: anchor from the first window, whether the whole run is repeated, and 16 bits of the text's checksum.
 START, COUNT, OFFSET, WHOLE = 31, 24, 17, 16
+#: Above the start: whether the run's anchor has more than ``CROWD`` runs.
+CROWDED, CROWD = 62, 4096
+#: Runs of crowded anchors whose windows are held at once.
+CHUNK = 4096
 
 
 def _powers(base: U64) -> np.ndarray:
@@ -112,52 +118,99 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every run whose windows must be compared, with its anchor."""
+    """The bytes of every run whose windows must be compared, with its anchor.
+
+    Runs of crowded anchors come as single windows without bytes, with their own hash as anchor.
+    """
+    names = ["doc", "anchor", "place", "bytes"]
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+
+    def record(*columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
     for batch in batches:
         marks = batch.column(2).to_pylist()
-        rows = {"doc": [], "anchor": [], "place": [], "bytes": []}
+        rows, crowded = ([], [], [], []), ([], [], [])
         for i, text in enumerate(batch.column(1).cast(pa.binary())):
             text = text.as_py() or b""
             tag = zlib.crc32(text) & 0xFFFF if marks[i] else 0
             for place in marks[i] or ():
                 if place >> WHOLE & 1 or place & 0xFFFF != tag:
                     continue
+                many, place = place >> CROWDED & 1, place & ~(1 << CROWDED)
                 start = place >> START
                 at = start + (place >> OFFSET & 127)
-                rows["doc"].append(batch.column(0)[i].as_py())
-                rows["anchor"].append(zlib.crc32(text[at:at + ANCHOR]))
-                rows["place"].append(place)
-                rows["bytes"].append(text[start:start + WINDOW + (place >> COUNT & 127)])
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows.values(), types)], list(rows))
-
-
-def _repeated_windows(doc: np.ndarray, place: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
-    """(document, place) for each stretch of windows that occurred earlier among the given runs."""
+                doc, data = batch.column(0)[i].as_py(), text[start:start + WINDOW + (place >> COUNT & 127)]
+                if many:
+                    values, columns = (doc, place, data), crowded
+                else:
+                    values, columns = (doc, zlib.crc32(text[at:at + ANCHOR]), place, data), rows
+                for column, value in zip(columns, values):
+                    column.append(value)
+                if len(crowded[0]) == CHUNK:
+                    yield record(*_single_windows(*crowded))
+                    crowded = ([], [], [])
+        if crowded[0]:
+            yield record(*_single_windows(*crowded))
+        yield record(*rows)
+
+
+def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, run, number within the run) of all windows of the given runs."""
     lengths = np.array([len(t) for t in texts])
     begins = np.r_[0, np.cumsum(lengths)[:-1]]
     data = np.frombuffer(b"".join(texts), np.uint8)
-    hashes, owner, start = [], [], []
+    hashes = []
     for low in range(0, len(data), PIECE):  # hash all runs as one text, then keep windows inside runs
         piece = data[low:low + PIECE + WINDOW - 1]
         if len(piece) >= WINDOW:
             sums = _sums(piece)
             hashes.append(_mixed((sums[WINDOW:] - sums[:-WINDOW]) * INVERSE[:len(piece) - WINDOW + 1]))
-    hashes = np.concatenate(hashes)
     counts = lengths - WINDOW + 1
     owner = np.repeat(np.arange(len(texts)), counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes, start = hashes[begins[owner] + within], (place >> START)[owner] + within
-    order = np.lexsort((start, doc[owner], hashes))
+    return np.concatenate(hashes)[begins[owner] + within], owner, within
+
+
+def _later(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether each window also starts earlier among the given ones."""
+    order = np.lexsort((start, doc, hashes))
     fresh = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
     head = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
     repeated = np.zeros(len(order), bool)
-    repeated[order] = (doc[owner[order]] != doc[owner[head]]) | (start[order] != start[head])
+    repeated[order] = (doc[order] != doc[head]) | (start[order] != start[head])
+    return repeated
+
+
+def _stretches(repeated: np.ndarray, owner: np.ndarray, start: np.ndarray, doc: np.ndarray,
+               place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(document, place) for each stretch of repeated windows within a run."""
     opens = repeated & np.r_[True, ~repeated[:-1] | (owner[1:] != owner[:-1])]
     closes = repeated & np.r_[~repeated[1:] | (owner[1:] != owner[:-1]), True]
     first, last = np.flatnonzero(opens), np.flatnonzero(closes)
     mine = owner[first]
-    return [doc[mine], (start[first] << START) | (last - first << COUNT) | 1 << WHOLE | (place[mine] & 0xFFFF)]
+    return doc[mine], (start[first] << START) | (last - first << COUNT) | 1 << WHOLE | (place[mine] & 0xFFFF)
+
+
+def _repeated_windows(doc: np.ndarray, place: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(document, place) for each stretch of windows that occurred earlier among the given runs."""
+    hashes, owner, within = _windows(texts)
+    start = (place >> START)[owner] + within
+    return _stretches(_later(hashes, doc[owner], start), owner, start, doc, place)
+
+
+def _single_windows(docs: list[int], places: list[int], texts: list[bytes]) -> tuple:
+    """(document, anchor, place, no bytes) for the first of each kind of window and, as settled
+    stretches, for all others. Stretches need no common partition."""
+    doc, place = np.array(docs, np.int64), np.array(places, np.int64)
+    hashes, owner, within = _windows(texts)
+    start = (place >> START)[owner] + within
+    repeated = _later(hashes, doc[owner], start)
+    gone_doc, gone = _stretches(repeated, owner, start, doc, place)
+    first = owner[~repeated]
+    single = start[~repeated] << START | place[first] & 0xFFFF
+    anchor = np.r_[hashes[~repeated].view(np.int64), _mixed((gone_doc * 1_000_003 + gone).view(U64)).view(np.int64)]
+    return np.r_[doc[first], gone_doc], anchor, np.r_[single, gone], [None] * len(anchor)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +218,18 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
-        doc, place = (rows.column(c).to_numpy() for c in ("doc", "place"))
-        return _record(_repeated_windows(doc, place, rows.column("bytes").to_pylist()), ["doc", "place"])
+        doc, anchor, place = (rows.column(c).to_numpy() for c in ("doc", "anchor", "place"))
+        single = rows.column("bytes").is_null().to_numpy()
+        settled = single & (place >> WHOLE & 1 == 1)
+        parts = [(doc[settled], place[settled])]
+        if not single.all():
+            texts = rows.column("bytes").drop_null().to_pylist()
+            parts.append(_repeated_windows(doc[~single], place[~single], texts))
+        single = single & ~settled
+        if single.any():
+            later = _later(anchor[single], doc[single], place[single] >> START)
+            parts.append((doc[single][later], place[single][later] | 1 << WHOLE))
+        return _record([np.concatenate(c) for c in zip(*parts)], ["doc", "place"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -209,9 +272,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     earlier = F.rank().over(Window.partitionBy("anchor", "whole").orderBy("doc", F.shiftright("place", START))) > 1
     group = Window.partitionBy("anchor")
     sorted_runs = anchored.select("doc", "place", settled.alias("settled"), earlier.alias("earlier"), (
-        F.min("whole").over(group) != F.max("whole").over(group)).alias("shared"))
+        F.min("whole").over(group) != F.max("whole").over(group)).alias("shared"),
+        (~settled & (F.count(F.lit(1)).over(group) > CROWD)).alias("crowded"))
     marks = materialize(sorted_runs.where("settled or earlier or shared").select("doc", F.when(
-        F.col("earlier"), F.col("place").bitwiseOR(F.lit(1 << WHOLE))).otherwise(F.col("place")).alias("place")), "run-marks")
+        F.col("earlier"), F.col("place").bitwiseOR(F.lit(1 << WHOLE))).when(
+        F.col("crowded"), F.col("place").bitwiseOR(F.lit(1 << CROWDED))).otherwise(F.col("place")).alias("place")), "run-marks")
 
     # The texts are dealt by document once; both joins below read that one exchange.
     dealt = texts.repartition("doc")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from orderhouse.llm import repeats
 
 
@@ -28,7 +30,9 @@ def plain(rows):
     return sorted(out, key=str)
 
 
-def test_removed_bytes_equal_a_search_over_all_windows(documents):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 5, 0])
+def test_removed_bytes_equal_a_search_over_all_windows(documents, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(6)
     letters = "abcdé "
     passages = ["".join(rng.choices(letters, k=rng.randint(90, 400))) for _ in range(12)]
