@@ -57,6 +57,77 @@ def test_top_customers_per_month(spark):
     assert [(r[1], r[2], r[3]) for r in rows] == [(1, 8, D("30.00")), (1, 7, D("10.00")), (2, 9, D("2.00"))]
 
 
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+@pytest.fixture(scope="module")
+def with_idle(spark, made_up):
+    """The made-up shop with a customer who never ordered and a product never sold."""
+    customers, products, orders = made_up
+    return (customers.union(spark.createDataFrame([(4, "Di", "d@x", None)], customers.schema)),
+            products.union(spark.createDataFrame([(4, "Mug", None, D("1.00"))], products.schema)), orders)
+
+
+def test_spend_and_products_per_customer(made_up):
+    customers, products, orders = made_up
+    spend = shop.customer_spend(*made_up)
+    assert _rows(spend) == [(2, "Bo", D("18.00")), (1, "Ann", D("14.00")), (3, None, D("4.00"))]
+    assert dict(spend.dtypes)["total_spend"].endswith(",2)")
+    assert sorted(_rows(shop.multi_product_customers(customers, orders, more_than=1))) == [(1, "Ann", 2), (2, "Bo", 2)]
+    assert _rows(shop.multi_product_customers(customers, orders, more_than=2)) == []
+
+
+def test_customers_and_products_without_orders(with_idle):
+    customers, products, orders = with_idle
+    assert _rows(shop.customers_without_orders(customers, orders)) == [(4, "Di", "d@x")]
+    assert _rows(shop.products_never_ordered(products, orders)) == [(4, "Mug", None, D("1.00"))]
+    assert _rows(shop.latest_order_per_customer(customers, orders)) == [
+        (1, "Ann", FEB), (2, "Bo", FEB), (3, None, FEB), (4, "Di", None)]
+
+
+def test_totals_count_lines_without_a_customer_and_copies_once(made_up):
+    _, products, orders = made_up
+    assert _rows(shop.top_products_by_quantity(products, orders, n=2)) == [(1, "Cup", 13), (3, "Kite", 4)]
+    assert _rows(shop.monthly_revenue(products, orders)) == [
+        (dt.datetime(2024, 1, 1), D("42.50")), (dt.datetime(2024, 2, 1), D("16.00"))]
+
+
+def test_order_ranks_and_running_spend(made_up):
+    customers, _, orders = made_up
+    assert _rows(shop.order_recency_rank(customers, orders)) == [
+        (1, "Ann", 4, FEB, 1), (1, "Ann", 1, JAN, 2), (2, "Bo", 5, FEB, 1), (2, "Bo", 2, JAN, 2), (3, None, 3, FEB, 1)]
+    assert _rows(shop.cumulative_spend(*made_up)) == [
+        (1, "Ann", 1, JAN, D("10.00"), D("10.00")), (1, "Ann", 4, FEB, D("4.00"), D("14.00")),
+        (2, "Bo", 2, JAN, D("10.00"), D("10.00")), (2, "Bo", 5, FEB, D("8.00"), D("18.00")),
+        (3, None, 3, FEB, D("4.00"), D("4.00"))]
+
+
+def test_star_reports(spark):
+    # Orders 3 and 6 tie on a day; order 5 has no date.
+    facts = [(1, 20240105, 7, 1, 2, D("5.00")), (2, 20240106, 8, 2, 1, D("30.00")), (3, 20240107, 9, 1, 1, D("1.00")),
+             (6, 20240107, 9, 1, 1, D("3.00")), (4, 20240201, 9, 1, 1, D("2.00")), (5, None, 9, 1, 1, D("99.00"))]
+    fact = spark.createDataFrame(facts, "order_id bigint, order_date_sk int, customer_sk bigint, product_sk bigint, quantity int, "
+                                        "price decimal(10,2)")
+    days = [(d, dt.date(d // 10000, d // 100 % 100, d % 100), 2024, d // 100 % 100, 1) for d in (20240105, 20240106, 20240107, 20240201)]
+    dates = spark.createDataFrame(days, "date_sk int, full_date date, year int, month int, day_of_week int")
+    products = spark.createDataFrame([(1, "1", "Cup", "Home"), (2, "2", "Kite", None)],
+                                     "product_sk bigint, product_id string, name string, category string")
+    assert _rows(star.revenue_by_category(fact, products)) == [("Home", D("115.00")), (None, D("30.00"))]
+    assert _rows(star.revenue_by_month(fact, dates)) == [(2024, 1, D("44.00")), (2024, 2, D("2.00"))]
+    ranks = [(r.customer_sk, r.order_id, r.order_rank) for r in star.order_rank_by_date(fact, dates).collect()]
+    assert ranks == [(7, 1, 1), (8, 2, 1), (9, 3, 1), (9, 6, 1), (9, 4, 3)]
+
+
+def test_customer_versions(spark):
+    first, change = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
+    versions = [(2, "1", "Ann", "b@x", change, None, "Y"), (1, "1", "Ann", "a@x", first, change, "N"), (3, "2", "Bo", None, first, None, "Y")]
+    dim = spark.createDataFrame(versions, "customer_sk bigint, customer_id string, name string, email string, effective_date date, "
+                                          "end_date date, is_active string")
+    assert _rows(star.customer_history(dim, "1")) == [versions[1], versions[0]]
+    assert _rows(star.changed_customers(dim)) == [("1", 2)]
+
+
 def test_nightly_refresh_keeps_every_order_line_and_can_run_again(spark, data_dir):
     root, store = str(data_dir / "sf0.001"), TableStore.for_run(spark, "nightly-test")
     for _ in range(2):
