@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderhouse.jobs.common import load, store_for
 from orderhouse.plans import dimensions as dims
@@ -75,6 +76,29 @@ def scd2_apply_updates(spark: SparkSession, root: str, store: TableStore | None
     return written
 
 
+def backfill_late_customer_changes(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Correct the customer dimension's history with changes that came too late for
+    ``scd2_apply_updates``, in one write. Keys whose late changes contradict each other stay as
+    they are and are written to ``late_change_conflicts``."""
+    store = store_for(spark, store, "backfill_late_customer_changes")
+    corrected, conflicts = scd2.backfill_late_changes(*load(spark, root, "dim_customers", "customer_updates"))
+    store.write("late_change_conflicts", conflicts)
+    written = store.write("dim_customers", corrected)
+    store.record_issued_from("customer_sk", written, "customer_sk")
+    return written
+
+
+def repair_dim_customers(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Repair overlapping and doubly active versions in one write; the rows changed go to
+    ``dim_customers_repairs`` with their old end date and flag."""
+    store = store_for(spark, store, "repair_dim_customers")
+    (dim,) = load(spark, root, "dim_customers")
+    repaired = scd2.repair_history(dim)
+    same = F.col("end_date").eqNullSafe(F.col("old_end_date")) & F.col("is_active").eqNullSafe(F.col("old_is_active"))
+    store.write("dim_customers_repairs", repaired.where(~same))
+    return store.write("dim_customers", repaired.select(*dim.columns))
+
+
 def sync_dim_customers_from_shop(spark: SparkSession, root: str, store: TableStore | None = None,
                                  as_of: str = "2025-01-01") -> DataFrame:
     """Record differences between the customer export and the dimension as new versions."""

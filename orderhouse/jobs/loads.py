@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.functions import timestamp_ntz
 from orderhouse.jobs.common import load, store_for
-from orderhouse.operators.keys import apply_defaults
-from orderhouse.plans import loads
+from orderhouse.operators.keys import apply_defaults, apply_generated
+from orderhouse.plans import identity, loads
 from orderhouse.plans.shop import order_lines
 from orderhouse.sources import TableStore
-from orderhouse.sources.specs import CUSTOMERS, ORDERS, PRODUCTS
+from orderhouse.sources.specs import CUSTOMERS, FACT_ORDERS_STORED, ORDERS, PRODUCTS
 
 
 def _checked_write(store: TableStore, table: str, batch: DataFrame, violations: DataFrame,
@@ -67,6 +72,70 @@ def load_shop_orders(spark: SparkSession, root: str, store: TableStore | None =
     return found
 
 
+def append_shop_increment(spark: SparkSession, root: str, store: TableStore | None = None,
+                          since: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Append the customers created and the lines ordered from ``since`` on; returns the violations.
+
+    Rows are checked against each other and against the stored ones; one violation refuses the
+    whole batch. Tables that the store lacks are first created from the older, undated and
+    product rows of the export. Rows stored by an earlier run of the same batch are passed over,
+    so a run that stopped halfway, or a finished one, can be repeated.
+    """
+    store = store_for(spark, store, "append_shop_increment")
+    customers, products, orders = load(spark, root, "customers", "products", "shop_orders")
+
+    def split(rows: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
+        newest = F.coalesce(F.col(date) >= timestamp_ntz(since), F.lit(False))
+        return rows.where(~newest), rows.where(newest)
+
+    old_customers, new_customers = split(customers, "created_at")
+    old_orders, new_orders = split(orders, "order_date")
+    stored_customers = store.create("customers", old_customers)
+    stored_products = store.create("products", products)
+    stored_orders = store.create("orders", old_orders)
+    new_customers = store.write("customers_increment", new_customers.exceptAll(stored_customers))
+    new_orders = store.write("orders_increment", new_orders.exceptAll(stored_orders))
+
+    known = stored_customers.select("customer_id").union(new_customers.select("customer_id"))
+    found = store.write("increment_violations", loads.customer_violations(new_customers, stored_customers).unionByName(
+        loads.order_violations(new_orders, known, stored_products, stored_orders)).distinct())
+    if found.isEmpty():
+        store.append("customers", new_customers)
+        store.append("orders", new_orders)
+        store.record_issued_from("order_id", new_orders, "order_id")
+    return found
+
+
+def load_star_tables(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Checked load of the exported star tables; returns the violations (empty when loaded).
+
+    One violation refuses all four tables. Dimensions are written before the facts, whose
+    ``total_amount`` is always computed here.
+    """
+    store = store_for(spark, store, "load_star_tables")
+    tables = {spec.name: frame for spec, frame in zip(
+        loads.STAR, load(spark, root, *(spec.name for spec in loads.STAR)))}
+    for spec in (*loads.STAR[:-1], FACT_ORDERS_STORED):
+        store.create(spec.name, spec.schema)
+    found = store.write("star_violations", loads.star_violations(tables))
+    if found.isEmpty():
+        tables["fact_orders"] = apply_generated(tables["fact_orders"], FACT_ORDERS_STORED)
+        for name, rows in tables.items():
+            if store.write(name, rows).count() != rows.count():
+                raise RuntimeError(f"{name} doesn't hold the rows of its batch; is another job writing to it?")
+    return found
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """One record per person: writes ``customer_merges`` (each old id and the remaining one),
+    ``orders`` with the remaining ids, and ``customers``, which it returns."""
+    store = store_for(spark, store, "merge_duplicate_customers")
+    customers, history, orders = load(spark, root, "customers", "dim_customers", "shop_orders")
+    merges = store.write("customer_merges", identity.customer_merges(customers, history))
+    moved = store.write("orders", identity.move_orders(orders, merges))
+    return store.write("customers", identity.merge_customers(customers, moved, merges))
+
+
 def quarantine_shop_orders(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Clean lines to ``orders``, bad lines with their reasons to ``orders_quarantine``."""
     store = store_for(spark, store, "quarantine_shop_orders")
@@ -186,6 +255,22 @@ def cluster_orders_by_customer(spark: SparkSession, root: str, store: TableStore
 
 
 def customer_lines(spark: SparkSession, table: str, customer_id: int) -> DataFrame:
-    """Lines of one customer from a table written by ``cluster_orders_by_customer``; reads one
-    bucket."""
-    return spark.table(table).where(F.col("customer_id") == F.lit(customer_id))
+    """Lines of one customer from a table written by ``cluster_orders_by_customer``.
+
+    Refuses to run when the plan would read more than the one bucket that holds the customer.
+    """
+    lines = spark.table(table).where(F.col("customer_id") == F.lit(customer_id).cast("bigint"))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):  # plans only state their buckets where these save a shuffle
+        lines.groupBy("customer_id").count().explain("formatted")
+    if not re.search(r"SelectedBucketsCount: 1 out of \d+", plan.getvalue()):
+        raise RuntimeError(f"reading a customer from {table} would scan more than one bucket")
+    return lines
+
+
+def customer_lines_by_bucket(spark: SparkSession, root: str, store: TableStore | None = None,
+                             customer_id: int = 1, buckets: int | None = None) -> DataFrame:
+    """Cluster the order lines, then read those of one customer from their bucket."""
+    table = "customer_lines_by_bucket"
+    cluster_orders_by_customer(spark, root, store_for(spark, store, table), buckets, table)
+    return customer_lines(spark, table, customer_id)

@@ -90,6 +90,10 @@ def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return shop.monthly_active_customers(*load(spark, root, "shop_orders"))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return shop.cohort_retention(*load(spark, root, "shop_orders"))
+
+
 def orders_enriched(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Write the wide order-line table and return it as stored."""
     store = store_for(spark, store, "orders_enriched")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions import normal_email, plain_id_text
@@ -22,3 +22,31 @@ def customer_identity_groups(customers: DataFrame, dim_customers: DataFrame) ->
     return (labels.join(sizes, "component")
             .select(F.col("record").alias("customer_id"), F.col("component").alias("group_id"),
                     F.col("group_size").cast("bigint")))
+
+
+def customer_merges(customers: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """(customer_id, remaining_id) for every record: the id that its person keeps."""
+    return customer_identity_groups(customers, dim_customers).select(
+        "customer_id", F.col("group_id").alias("remaining_id")).distinct()
+
+
+def move_orders(orders: DataFrame, merges: DataFrame) -> DataFrame:
+    """All order lines, those of merged records under the remaining id; unknown ids stay."""
+    return orders.join(merges, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("remaining_id", "customer_id")).select(*orders.columns)
+
+
+def merge_customers(customers: DataFrame, moved_orders: DataFrame, merges: DataFrame) -> DataFrame:
+    """One record per person: name and email of the record with the smallest id that has one, the
+    earliest creation time, and how many records and distinct order lines came together."""
+    def first(column: str) -> Column:
+        return F.min(F.when(F.col(column).isNotNull(), F.struct("customer_id", column)))[column].alias(column)
+
+    people = customers.join(merges, "customer_id").groupBy("remaining_id").agg(
+        first("name"), first("email"), F.min("created_at").alias("created_at"),
+        F.count(F.lit(1)).alias("merged_records"))
+    lines = moved_orders.groupBy(F.col("customer_id").alias("remaining_id")).agg(
+        F.count_distinct("order_id").alias("order_lines"))
+    return people.join(lines, "remaining_id", "left").select(
+        F.col("remaining_id").alias("customer_id"), "name", "email", "created_at", "merged_records",
+        F.coalesce("order_lines", F.lit(0)).cast("bigint").alias("order_lines"))

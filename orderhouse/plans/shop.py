@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions import as_money, line_value, month_start, timestamp_ntz
@@ -245,6 +245,27 @@ def monthly_active_customers(orders: DataFrame) -> DataFrame:
             .orderBy("month_start"))
 
 
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """For each month of first orders: how many of its customers order in the months since.
+
+    A customer's months are collected as a set, so a customer with very many lines is reduced
+    to one small row before anything is shuffled.
+    """
+    dated = orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+    months = dated.groupBy("customer_id").agg(F.collect_set(month_start("order_date")).alias("_months"))
+    active = months.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("_month"))
+
+    def number(month: str) -> Column:
+        return F.year(month) * 12 + F.month(month)
+
+    counts = active.groupBy("cohort_month", (number("_month") - number("cohort_month")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return (counts.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers")
+            .orderBy("cohort_month", "months_since"))
+
+
 def order_recency_rank(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer's lines numbered newest first (NULL dates first, then higher id first)."""
     ranked = number_within_groups(

@@ -114,6 +114,12 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def create(self, name: str, rows: DataFrame | T.StructType) -> DataFrame:
+        """Create the table with these rows, or empty with this schema; one that exists stays as it is."""
+        if self.exists(name):
+            return self.read(name)
+        return self.truncate(name, rows) if isinstance(rows, T.StructType) else self.write(name, rows)
+
     def truncate(self, name: str, schema: T.StructType) -> DataFrame:
         """Empty the table (a new, empty version); key sequences are left as they are."""
         return self.write(name, self.spark.createDataFrame([], schema))
