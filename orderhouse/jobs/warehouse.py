@@ -42,7 +42,8 @@ REPORTS = (
     shop.products_never_ordered, shop.latest_order_per_customer, shop.inactive_customers,
     shop.customer_category_spend, shop.top_customers_per_category, shop.customer_lifetime_summary,
     shop.top_products_by_quantity, shop.product_sales_summary, shop.top_product_per_category, shop.monthly_revenue,
-    shop.monthly_active_customers, shop.order_recency_rank, shop.cumulative_spend, shop.orders_enriched,
+    shop.monthly_active_customers, shop.cohort_retention, shop.order_recency_rank, shop.cumulative_spend,
+    shop.orders_enriched,
     star.customer_history, star.revenue_by_category, star.revenue_by_month, star.revenue_by_weekday,
     star.revenue_by_category_month, star.changed_customers, star.top_customers_per_month,
     star.top_customers_per_month_by_business_key, star.order_rank_by_date, star.fact_customer_as_of,
