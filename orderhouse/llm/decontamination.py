@@ -3,12 +3,16 @@
 A spaced seed hashes the words of a span at fixed positions and ignores the others, so two spans
 that differ in an ignored word still hash alike. The benchmark is indexed by such hashes; every
 position of every document is hashed with every mask and looked up. Around each hit the two texts
-are then compared word by word, and the hit stands when enough words of the window agree.
+are then compared word by word, and the hit stands when enough words of a window agree.
+
+The masks are chosen so that no passage is missed for want of a seed: wherever the changed words
+stand, a window with four fifths of its words unchanged has a span in which some mask hashes only
+unchanged ones.
 
 Everything runs in generated code inside one scan of the documents: positions come from a
-generator and read the document's word array in place, so neither words nor positions are ever
-shuffled. The index is broadcast in blocks of a fixed number of seeds, each with the hashes of at
-most ``WINDOW`` words around it, so a block has a fixed size however long the items are. A larger
+generator and read the document's array of word hashes in place, so neither words nor positions are
+ever shuffled. The index is broadcast in blocks of a fixed number of seeds, each with the hashes of
+the few words that share a window with it, so a block has a fixed size however long the items are. A larger
 benchmark means more blocks, each with its own pass over the documents.
 """
 
@@ -22,83 +26,99 @@ from pyspark.sql import functions as F
 
 from orderhouse.llm.keys import KEY_COLUMNS, document_key
 
-#: Which of twelve consecutive words are hashed (1) and which may differ (0).
-MASKS = ("110110101111", "111010110111")
-#: Words compared around a hit, the first of them this many words before the seed.
-WINDOW, LEAD = 16, 2
+#: Which words of a span are hashed (1) and which may differ (0).
+MASKS = ("11101011", "1100100111", "1100010111")
+#: Words compared at once. So many of them may lie beyond each end of an item or before a document.
+WINDOW, EDGE = 16, 2
+#: Words of the shortest item that is found with changed words.
+LONG = WINDOW - 2 * EDGE
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
 
 def _words(text: str) -> Column:
-    """Lower-cased runs of letters and digits; text without any gives one empty word."""
-    return F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), NOT_A_WORD)
+    """Hashes of the lower-cased runs of letters and digits; none for null."""
+    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), NOT_A_WORD)
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
 def _seed(words: str, start: Column, masks: Sequence[str], turn: Column) -> Column:
-    """The hash at ``start`` by the mask of that ``turn``."""
-    seeds = [F.xxhash64(F.lit(i), *(F.get(words, start + k) for k, bit in enumerate(mask) if bit == "1"))
-             for i, mask in enumerate(masks)]
-    return reduce(lambda other, i: F.when(turn == i, seeds[i]).otherwise(other), range(1, len(masks)), seeds[0])
-
+    """The hash at ``start`` by the mask of that ``turn``, or null where the text ends within the mask."""
+    def one(i: int, mask: str) -> Column:
+        held = (F.get(words, start + k) for k, bit in enumerate(mask) if bit == "1")
+        return F.when(start + len(mask) <= F.size(words), F.xxhash64(F.lit(i), *held))
 
-def _positions(words: str, span: int, times: int = 1) -> Column:
-    """0, 1, ... for every full span, ``times`` times as many; none for shorter texts."""
-    full = (F.size(words) - span + 1) * times
-    return F.explode(F.when(full > 0, F.sequence(F.lit(0), full - 1)).otherwise(F.array().cast("array<int>")))
-
-
-def _window(words: str, start: Column, lead: Column) -> Column:
-    """The words compared around a seed at ``start``, ``lead`` of them before it."""
-    return F.slice(words, start - lead + 1, F.lit(WINDOW - LEAD) + lead)
+    seeds = [one(i, mask) for i, mask in enumerate(masks)]
+    return reduce(lambda other, i: F.when(turn == i, seeds[i]).otherwise(other), range(1, len(masks)), seeds[0])
 
 
 def _seeded(rows: DataFrame, words: str, masks: Sequence[str]) -> DataFrame:
-    """Every full span of every row with every mask: adds _p (start of the span) and _seed."""
-    return (rows.select("*", _positions(words, len(masks[0]), len(masks)).alias("_n"))
+    """Every span of every row with every mask: adds _p (start of the span) and _seed."""
+    spans = (F.size(words) - min(map(len, masks)) + 1) * len(masks)
+    turns = F.when(spans > 0, F.sequence(F.lit(0), spans - 1)).otherwise(F.array().cast("array<int>"))
+    return (rows.select("*", F.explode(turns).alias("_n"))
             .withColumn("_p", F.expr(f"cast(_n div {len(masks)} as int)"))
             .withColumn("_seed", _seed(words, F.col("_p"), masks, F.col("_n") % len(masks))).drop("_n"))
 
 
+def _blanks(n: Column | int) -> Column:
+    """``n`` nulls, for places without a word."""
+    return F.array_repeat(F.lit(None).cast("bigint"), n)
+
+
 def benchmark_seeds(benchmark: DataFrame, masks: Sequence[str] = MASKS) -> DataFrame:
     """(seed, item_id, item_lead, item_words) for every span of every item.
 
-    ``item_words`` are hashes of the words around the span, the first ``item_lead`` before it. Items under ``len(mask)`` words are too short to tell from chance and give no seed, as do null
-    texts.
+    ``item_words`` are hashes of all words that share a window with the span, the first
+    ``item_lead`` before it, with nulls beyond the ends of the item. Items under ``LONG`` words are
+    too short to tell from chance and give no seed, as do null texts.
     """
-    items = benchmark.select("item_id", F.filter(_words("text"), lambda w: w != "").alias("_w"))
-    lead = F.least(F.lit(LEAD), F.col("_p"))
-    return _seeded(items, "_w", masks).select(
+    items = benchmark.select("item_id", _words("text").alias("_w")).where(F.size("_w") >= LONG)
+    lead = F.least(F.lit(WINDOW - min(map(len, masks))), F.col("_p") + EDGE)
+    return _seeded(items, "_w", masks).where("_seed is not null").select(
         F.col("_seed").alias("seed"), "item_id", lead.alias("item_lead"),
-        F.transform(_window("_w", F.col("_p"), lead), lambda w: F.xxhash64(w)).alias("item_words"))
+        F.slice(F.concat(_blanks(EDGE), "_w", _blanks(EDGE)), F.col("_p") + EDGE - lead + 1, lead + WINDOW).alias("item_words"))
+
+
+def _agreement(here: str, there: str) -> Column:
+    """Largest share of equal words in a window of two aligned texts; null without a full window."""
+    same = F.zip_with(here, there, lambda a, b: F.when(b.isNotNull(), a.eqNullSafe(b)))
+
+    def share(start: Column) -> Column:
+        window = F.slice(same, start + 1, WINDOW)
+        return F.size(F.filter(window, lambda x: x)) / F.size(F.array_compact(window))
+
+    return F.when(F.size(there) >= WINDOW, F.array_max(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(there) - WINDOW, F.lit(0))), share)))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_agreement: float = 0.8,
-               masks: tuple[str, ...] = MASKS, seeds_per_block: int = 500_000) -> DataFrame:
+               masks: tuple[str, ...] = MASKS, seeds_per_block: int = 330_000) -> DataFrame:
     """Which documents hold a passage of which benchmark item.
 
     One row per document row key and item: doc_id, item_id, ``agreement`` (largest share of equal
-    words in a window of 16, or of the item where it ends sooner; at least ``min_agreement``) and
-    ``hits``. Equal rows (same id and text) are reported once. Null or short texts match nothing;
+    words in a window of 16, or of the 14 or 15 at an end of the item; at least ``min_agreement``)
+    and ``hits``. From an agreement of 0.8 on every passage is found. Equal rows (same id and text) are reported once. Null or short texts match nothing;
     an empty benchmark or corpus gives no rows.
     """
-    if len(set(map(len, masks))) != 1:
-        raise ValueError("masks must have one length")
     seeds = benchmark_seeds(benchmark, masks)
     blocks = max(1, -(-seeds.count() // seeds_per_block))
     # From the generator to the join everything must compile: higher-order functions there would
     # make Spark copy the word array for every position. They only come after the join.
     spots = _seeded(documents.select("doc_id", *document_key(), _words("text").alias("_words")), "_words", masks)
-    lead = F.least("item_lead", "_p")  # a seed may begin less than LEAD words into either text
+    # Words of the item that lie before the document's start; the last of them are beyond an edge.
+    before = F.greatest(F.col("item_lead") - F.col("_p"), F.lit(0))
+    edge = _blanks(F.least(before, F.lit(EDGE)))
     found = []
     for block in range(blocks):
         index = seeds if blocks == 1 else seeds.where(F.pmod("seed", F.lit(blocks)) == block)
+        rest = F.size("item_words") - before
         found.append(spots.join(F.broadcast(index), F.col("_seed") == index["seed"]).select(
-            "doc_id", *KEY_COLUMNS, "item_id", _window("_words", F.col("_p"), lead).alias("_here"),
-            _window("item_words", F.col("item_lead"), lead).alias("_there")))
-    # A window ends with the item; words that the document lacks there count as different.
-    equal = F.size(F.filter(F.zip_with("_here", "_there", lambda a, b: F.xxhash64(a) == b), lambda same: same))
+            "doc_id", *KEY_COLUMNS, "item_id",
+            F.concat(edge, F.slice("_words", F.col("_p") - F.col("item_lead") + before + 1, rest)).alias("_here"),
+            F.concat(edge, F.slice("item_words", before + 1, rest)).alias("_there")))
+    # Words that the document lacks after its end count as different.
     return (reduce(DataFrame.unionAll, found).groupBy("doc_id", *KEY_COLUMNS, "item_id")
-            .agg(F.max(equal / F.size("_there")).alias("agreement"), F.count(F.lit(1)).alias("hits"))
+            .agg(F.max(_agreement("_here", "_there")).alias("agreement"), F.count(F.lit(1)).alias("hits"))
             .where(F.col("agreement") >= min_agreement))
 
 
