@@ -6,7 +6,7 @@ centroids, found by clustering its texts, because its sources differ in style. T
 by cosine names the language; a text far from all of them is flagged as rejected.
 
 Document frequencies are counted over all texts to learn from. Only the clustering uses a sample of
-at most ``sample_rows`` texts per language.
+at most ``sample_rows`` different texts per language.
 """
 
 from __future__ import annotations
@@ -110,11 +110,13 @@ def train(labelled: DataFrame, clusters: int = 4, sample_rows: int = 1000) -> Mo
         least = float(np.quantile((vectors @ centres.T).max(axis=1), 0.001))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centres), "least": least})
 
-    # A fixed number of texts per language, the same in every run. A first draw by hash leaves about
-    # four times as many, so that no language is ever sorted as a whole.
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    # A fixed number of different texts per language, the same in every run. A first draw by hash leaves
+    # about four times as many, so that no language is ever sorted as a whole. The draw takes or leaves all
+    # copies of a text, so its share goes by the number of different texts; only drawn copies are dropped.
+    different = usable.select("lang", F.xxhash64("text").alias("_text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     shares = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, 4.0 * sample_rows / size)))
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < shares[F.col("lang")])
+    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < shares[F.col("lang")]).distinct()
     first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     chosen = drawn.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= sample_rows).select("text", "lang")
     rows = chosen.groupBy("lang").applyInPandas(fit, "lang string, centroid array<double>, least double").collect()

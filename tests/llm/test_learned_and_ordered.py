@@ -72,6 +72,18 @@ def test_languages_of_held_out_texts(documents):
         "string"))).collect()] == ["und"] * 3
 
 
+def test_a_language_of_many_copies_is_learned(documents):
+    # Sentences made up for this test, each copied 2,000 times.
+    texts = ["the cat sat on the mat", "rain fell all day long", "we walked home at night", "bread and butter"]
+    copies = documents([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)]).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    other = documents([(9, "der Hund schläft im Garten", "de", "web", 26)])
+    model = language.train(copies.drop("_copy").unionAll(other), sample_rows=2)
+    # Two different texts give two centroids; copies of one text would give the same one twice.
+    assert model.languages == ("de", "en", "en")
+    assert not np.allclose(model.centroids[1], model.centroids[2])
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     rng = random.Random(8)
