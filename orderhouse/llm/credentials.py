@@ -3,9 +3,10 @@
 Some secrets show by themselves: an assignment to a name like ``password``, an access key id, a
 long hexadecimal run. Others look like any long token, user name or address. Such weak candidates
 are reported only when their complementary parts stand nearby: a token or a user name needs the
-other one within ``SCOPE`` characters, an endpoint needs both.
+other one within ``SCOPE`` characters, an endpoint needs both. Distances count from the nearer end of
+a part, so a long token has the same reach on both sides.
 
-The parts are tied by an interval join. Every part falls into a cell of ``SCOPE`` characters of
+The parts are tied by an interval join. Both ends of every part fall into cells of ``SCOPE`` characters of
 its document; per cell and role only the first and last position are kept, which is all that a
 part in the same or a neighbouring cell needs in order to know whether a partner is in reach. A
 text with thousands of parts therefore joins in proportion to its parts, not to their pairs.
@@ -29,7 +30,7 @@ STRONG = {
 }
 TOKEN = "[A-Za-z0-9+/_-]"
 WEAK = {
-    "key": (rf"(?<!{TOKEN})(?={TOKEN}*[0-9])(?={TOKEN}*[A-Z])(?={TOKEN}*[a-z]){TOKEN}{{20,128}}(?!{TOKEN})",
+    "key": (rf"(?<!{TOKEN})(?={TOKEN}*[0-9])(?={TOKEN}*[A-Z])(?={TOKEN}*[a-z]){TOKEN}{{20,}}(?!{TOKEN})",
             "secret", None),
     "user": (rf"(?i)\b(?:client_id|account|username|user|login){ASSIGNED}[\w.@-]{{3,}}", "identity", None),
     "endpoint": (r"(?i)\b(?:https?|ftp|ssh|amqp|redis|mysql|mongodb|postgres(?:ql)?)://[^\s\"'<>]+", "endpoint", None),
@@ -68,16 +69,17 @@ def _linked(parts: DataFrame) -> DataFrame:
     """Weak parts with their partners in reach, as (key, linked spans)."""
     roles = F.array(*(F.lit((STRONG | WEAK)[k][1]) for k in KINDS))
     placed = (parts.select(*KEY_COLUMNS, F.explode("_parts").alias("_part")).distinct()
+              .withColumn("_at", F.explode(F.array("_part.start", "_part.end")))
               .withColumn("_role", F.get(roles, F.col("_part.kind")))
-              .withColumn("_cell", F.floor(F.col("_part.start") / SCOPE)))
+              .withColumn("_cell", F.floor(F.col("_at") / SCOPE)))
     held = placed.groupBy(*KEY_COLUMNS, "_cell", F.col("_role").alias("_other")).agg(
-        F.min("_part.start").alias("_first"), F.max("_part.start").alias("_last"))
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"))
     weak = placed.where(F.col("_part.kind") >= len(STRONG)).withColumnRenamed("_cell", "_own")
     reach = weak.withColumn("_cell", F.explode(F.array(*(F.col("_own") + i for i in (-1, 0, 1)))))
     near = (F.col("_other") != F.col("_role")) & F.when(
         F.col("_cell") == F.col("_own"), True).when(
-        F.col("_cell") < F.col("_own"), F.col("_part.start") - F.col("_last") <= SCOPE).otherwise(
-        F.col("_first") - F.col("_part.start") <= SCOPE)
+        F.col("_cell") < F.col("_own"), F.col("_at") - F.col("_last") <= SCOPE).otherwise(
+        F.col("_first") - F.col("_at") <= SCOPE)
     partners = (reach.join(held, [*KEY_COLUMNS, "_cell"]).where(near)
                 .groupBy(*KEY_COLUMNS, "_part", "_role")
                 .agg(F.max(F.col("_other") == "secret").alias("_secret"),
