@@ -159,7 +159,8 @@ def classify(documents: DataFrame, labels: DataFrame, host: str = "source", path
     """(row, evidence, site_rate, quality, keep) for every document; ``row`` has all its columns.
 
     ``quality`` is the posterior probability of a good document, ``keep`` whether it reaches one
-    half. Null is a host and a path like any other. A text without words or symbols gives no
+    half. Documents have no URL, so by default ``source`` stands in for the host and ``lang`` for the
+    path. Null is a host and a path like any other. A text without words or symbols gives no
     evidence and is judged by its site; without labels every document is kept.
     """
     models = train(documents, labels, sample_rows)
