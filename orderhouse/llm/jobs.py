@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import (credentials, decontamination, language, licenses, mixing, quality, repeats,
-                            simhash, vector_search)
+from orderhouse.llm import (bpe, credentials, decontamination, language, licenses, middle, mixing, quality,
+                            repeats, simhash, vector_search)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +78,23 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left."""
     return repeats.remove_repeats(table(spark, root, "documents")).drop("kept")
+
+
+def encode_texts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of tokens of every document, with digests of their ids and of the text they decode to.
+
+    ``vocabulary`` is a vocabulary file; by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
+    """
+    known = bpe.load_vocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = table(spark, root, "documents").select("doc_id", bpe.encode("text", known).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(bpe.decode(F.col("ids"), known), 256).alias("decoded_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of output and round trip."""
+    moved = table(spark, root, "documents").select("doc_id", middle.move_middle(F.col("text"), F.col("doc_id")).alias("m"))
+    return moved.select("doc_id", "m.n", "m.form", "m.prefix_chars", "m.middle_chars",
+                        F.sha2("m.output", 256).alias("output_sha256"),
+                        F.sha2(middle.restore(F.col("m.output"), F.col("m.form")), 256).alias("restored_sha256"))
