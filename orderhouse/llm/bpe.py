@@ -30,7 +30,9 @@ NEVER = int(np.iinfo(np.int64).max)
 #: Letters of a word up to which merging in a plain list is quicker than with a heap.
 SHORT = 100
 #: Different words whose encodings a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: Texts in work at a time: a task holds the words of no more of them, and hands their tokens on at once.
+TEXTS = 200
 
 
 def _byte_letters() -> dict[int, str]:
@@ -62,8 +64,7 @@ class Vocabulary:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
 
         ids = model["vocab"]
-        self.contents = {i: text for text, i in (ids | special).items()}
-        size = max(self.contents) + 1
+        size = max([*ids.values(), *special.values()]) + 1
         left, right = (np.array([ids[pair[side]] for pair in model["merges"]]) for side in (0, 1))
         made = np.array([ids[a + b] for a, b in model["merges"]])
         ranks = np.arange(len(made))
@@ -200,20 +201,29 @@ class Vocabulary:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = {w for parts in pieces for p in parts if isinstance(p, list) for w in p} - self.known.keys()
-        if new:
-            self.learn(list(new))
+        self.learn(list(new))
         return [b"".join(self.special[p] if isinstance(p, str) else b"".join(map(self.known.__getitem__, p))
                          for p in parts) for parts in pieces]
 
-    def decode(self, ids: bytes) -> str:
-        return " ".join(map(self.contents.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(maxsize=2)
 def _vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
+@lru_cache(maxsize=2)
+def _contents(definition: str) -> dict[int, str]:
+    """Text of every token by its id."""
+    spec = json.loads(definition)
+    return {i: text for text, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def _parts(batches: Iterator[pa.Array]) -> Iterator[list]:
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            yield batch.slice(at, TEXTS).to_pylist()
+
+
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Read a vocabulary file where the job is started and send it to all tasks."""
     with open(path, encoding="utf-8") as file:
@@ -229,10 +239,8 @@ def encode(text: Column | str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _vocabulary(vocabulary.value)
-        for batch in batches:
-            # A few texts at a time, so that the words of a batch are never all held as strings.
-            parts = (batch.slice(at, 500).to_pylist() for at in range(0, len(batch), 500))
-            yield pa.array([ids for part in parts for ids in known.encode([t or "" for t in part])], pa.binary())
+        for texts in _parts(batches):
+            yield pa.array(known.encode(texts), pa.binary())
 
     return run(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit("")))
 
@@ -241,8 +249,9 @@ def decode(ids: Column | str, vocabulary: Broadcast) -> Column:
     """The text of token ids as ``encode`` gives them: the tokens' contents with spaces between; null for null."""
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _vocabulary(vocabulary.value)
-        for batch in batches:
-            yield pa.array([None if i is None else known.decode(i) for i in batch.to_pylist()], pa.string())
+        content = _contents(vocabulary.value).__getitem__
+        for part in _parts(batches):
+            yield pa.array([None if i is None else " ".join(map(content, np.frombuffer(i, "<u4").tolist()))
+                            for i in part], pa.string())
 
     return run(ids)

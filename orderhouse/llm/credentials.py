@@ -14,6 +14,8 @@ text with thousands of parts therefore joins in proportion to its parts, not to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,25 @@ KINDS = [*STRONG, *WEAK]
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sum or maximum of an array of numbers from 0 up.
+
+    Each pass combines every number with the one 1, 2, 4, ... places before it, so the work grows with
+    the length times its logarithm. Appending to an array in a fold would copy it for every element.
+    """
+    def one_pass(sums: Column, k: Column) -> Column:
+        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(F.lit(2), k).cast("int")), sums)
+        return F.zip_with(sums, F.slice(shifted, F.lit(1), F.size(sums)), lambda a, b: combine(a, b))
+
+    passes = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    return F.aggregate(passes, values, one_pass)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Places of a kind in code points, end exclusive, in order of their start.
 
@@ -46,23 +67,18 @@ def _spans(text: Column, kind: str) -> Column:
     the positions.
     """
     pattern, _, whole = (STRONG | WEAK)[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.transform(F.split(text, pattern), lambda piece: F.length(piece))
-    number = F.lit(KINDS.index(kind))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+                     F.transform(F.split(text, pattern), lambda piece: F.length(piece)).alias("gaps"))
+
+    def span(end: Column, match: Column) -> Column:
+        place = F.struct((end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+        return F.when(match.rlike(whole), place) if whole else place
 
-    def step(acc: Column, item: Column) -> Column:
-        start = acc["at"] + item["gap"]
-        end = start + F.length(item["match"])
-        span = F.array(F.struct(start.alias("start"), number.alias("kind"), end.alias("end")))
-        kept = F.concat(acc["spans"], span)
-        if whole:
-            kept = F.when(item["match"].rlike(whole), kept).otherwise(acc["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+    def place_all(p: Column) -> Column:
+        steps = F.zip_with(F.slice(p["gaps"], F.lit(1), F.size(p["found"])), p["found"], lambda gap, m: gap + F.length(m))
+        return F.array_compact(F.zip_with(_running(steps, lambda a, b: a + b), p["found"], span))
 
-    walked = F.aggregate(F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("match")),
-                         state, step, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), _let(parts, place_all).cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
 def _linked(parts: DataFrame) -> DataFrame:
@@ -106,10 +122,14 @@ def find_credentials(documents: DataFrame) -> DataFrame:
         *KEY_COLUMNS, F.concat("_weak", "_strong").alias("_parts"))
     own = documents.select(F.struct("*").alias("row"), *document_key(), strong.alias("_strong"))
     joined = own.join(_linked(parts), KEY_COLUMNS, "left")
-    bare = F.filter("_links", lambda w: ~F.exists(
-        "_strong", lambda s: (s["start"] <= w["start"]) & (w["end"] <= s["end"])))
+
+    def bare(spans: Column) -> Column:
+        """Without weak spans inside strong ones. At an equal start, strong ones are sorted first."""
+        reach = _running(F.transform(spans, lambda s: F.when(is_strong(s), s["end"]).otherwise(0)), F.greatest)
+        return F.array_compact(F.zip_with(spans, reach, lambda s, r: F.when(is_strong(s) | (s["end"] > r), s)))
+
     return joined.select("row", F.when(F.col("_links").isNull(), F.array_sort("_strong")).otherwise(
-        F.array_sort(F.concat("_strong", bare))).alias("spans"))
+        _let(F.array_sort(F.concat("_strong", "_links")), bare)).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:
@@ -124,17 +144,27 @@ def is_strong(span: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """``text`` with every span replaced by ``mark``; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-
-    def step(acc: Column, span: Column) -> Column:
-        before = F.substring(text, acc["at"] + 1, span["start"] - acc["at"])
-        out = F.when(span["start"] >= acc["at"], F.concat(acc["out"], F.array(before, F.lit(mark))))
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), F.coalesce(out, acc["out"]).alias("out"))
+    """``text`` with every span replaced by ``mark``; overlapping spans become one.
 
-    rest = F.aggregate(spans, start, step, lambda acc: F.concat(
-        F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    Pieces are cut from the text in UTF-32, where the place of a character is known without reading
+    the text up to it.
+    """
+    def piece(wide: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.substring(wide, start * 4 + 1, (end - start) * 4), "UTF-32")
+
+    def replace(p: Column) -> Column:
+        ends = F.transform(p["spans"], lambda s: s["end"])
+        reach = F.concat(F.array(F.lit(0)), _running(ends, F.greatest))
+        return _let(F.struct(p["wide"].alias("wide"), p["spans"].alias("spans"), reach.alias("reach")), join)
+
+    def join(p: Column) -> Column:
+        pieces = F.zip_with(p["spans"], F.slice(p["reach"], F.lit(1), F.size(p["spans"])), lambda s, done: F.when(
+            s["start"] >= done, F.concat(piece(p["wide"], done, s["start"]), F.lit(mark))).otherwise(""))
+        rest = piece(p["wide"], F.element_at(p["reach"], -1), F.shiftright(F.length(p["wide"]), 2))
+        return F.concat(F.array_join(pieces, ""), rest)
+
+    parts = F.struct(F.encode(text, "UTF-32").alias("wide"), spans.alias("spans"))
+    return F.when(F.size(spans) > 0, _let(parts, replace)).otherwise(text)
 
 
 def redact_credentials(documents: DataFrame) -> DataFrame:

@@ -118,14 +118,14 @@ def _agreement(here: Column, there: Column) -> Column:
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_agreement: float = 0.8,
                masks: tuple[str, ...] = MASKS, seeds_per_block: int = 330_000,
-               min_words: int = 3) -> DataFrame:
+               min_words: int = 1) -> DataFrame:
     """Which documents hold a passage of which benchmark item.
 
     One row per document row key and item: doc_id, item_id, ``agreement`` (largest share of equal
     words in a window of 16, or of the 14 or 15 at an end of the item; at least ``min_agreement``)
     and ``hits``. From an agreement of 0.8 on every passage is found. Items under
-    ``LONG`` words must be copied whole; those under ``min_words`` occur in any text and are left
-    out, unless it is set to 1. Equal rows (same id and text) are reported once. Null texts match nothing;
+    ``LONG`` words must be copied whole; those under ``min_words`` are left out, for benchmarks with
+    answers so short that they occur in any text. Equal rows (same id and text) are reported once. Null texts match nothing;
     an empty benchmark or corpus gives no rows.
     """
     lengths = short_lengths(benchmark, min_words)

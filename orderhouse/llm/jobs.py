@@ -24,9 +24,11 @@ def scan_credentials(spark: SparkSession, root: str) -> DataFrame:
     def count(kind: str):
         return F.size(F.filter("spans", lambda s: s["kind"] == credentials.KINDS.index(kind))).cast("bigint")
 
-    counts = [count(kind).alias(f"n_{kind}") for kind in credentials.KINDS]
-    return spans.select("doc_id", *counts, F.sha2(credentials.span_text(strong), 256).alias("base_sha256"),
-                        credentials.span_text(F.col("spans")).alias("spans"))
+    def counts(kinds: dict) -> list:
+        return [count(kind).alias(f"n_{kind}") for kind in kinds]
+
+    return spans.select("doc_id", *counts(credentials.STRONG), F.sha2(credentials.span_text(strong), 256).alias("base_sha256"),
+                        credentials.span_text(F.col("spans")).alias("spans"), *counts(credentials.WEAK))
 
 
 def label_licenses(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +47,9 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How the training mix uses every document, in the order in which training meets them."""
     plan = mixing.plan_mix(table(spark, root, "documents"))
     first = F.get("uses", F.lit(0))["position"]
-    placed = plan.select("doc_id", "source", "size", "source_size", "target", "taken",
-                         F.transform("uses", lambda u: u["position"]).alias("positions"), first.alias("first_position"))
+    placed = plan.select("doc_id", "size", "source_size", "target", "taken",
+                         F.transform("uses", lambda u: u["position"]).alias("positions"),
+                         first.alias("first_position"), "source")
     return placed.repartitionByRange(F.col("first_position").asc_nulls_last(), F.col("doc_id")).sortWithinPartitions(
         F.col("first_position").asc_nulls_last(), "doc_id")
 

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderhouse.operators.keys import assign_surrogate_keys
 from orderhouse.session import materialize
 
 WINDOW, ANCHOR = 100, 24
@@ -257,16 +258,32 @@ def remove(text: bytes, places: list[int] | None) -> tuple[bytes, int]:
     return (np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text), spans
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """(doc_id, doc, text): ``doc`` follows doc_id and tells all texts apart.
+
+    That is the id itself, unless texts share one or have none. Then they are numbered by id, those without
+    one last, and under the same id by a hash of the text.
+    """
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    key = F.xxhash64("text")
+    shared = texts.groupBy("doc_id").agg((F.min(key) != F.max(key)) | F.first("doc_id").isNull()).toDF("id", "shared")
+    if shared.where("shared").isEmpty():
+        return texts.select("doc_id", F.col("doc_id").alias("doc"), "text")
+    ids = texts.select(F.col("doc_id").alias("_id"), key.alias("_key")).distinct()
+    numbers = assign_surrogate_keys(ids, "doc", [F.col("_id").asc_nulls_last(), F.col("_key")])
+    return texts.join(numbers, F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key"))).select("doc_id", "doc", "text")
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept (binary) and kept_sha256 for every document.
 
     A byte goes when a string of ``WINDOW`` bytes that covers it also starts earlier: in a document
     with a smaller id, or before it in the same one. Null texts count as empty. Rows without an id
-    come after all others. Rows that share an id share its positions, so a repeated row takes nothing
-    from its twin. ``kept`` may end within a character.
+    come after all others. Different texts under one id, or without any, are documents of their own, in the order
+    of a hash; equal rows share their positions, so a repeated row takes nothing from its twin. ``kept`` may
+    end within a character.
     """
-    texts = documents.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"),
-                             F.coalesce("text", F.lit("")).alias("text"))
+    texts = _numbered(documents)
     anchored = texts.select("doc", "text").mapInArrow(_anchored, "doc bigint, anchor bigint, whole bigint, place bigint")
     settled = F.col("place").bitwiseAND(F.lit(1 << WHOLE)) != 0
     earlier = F.rank().over(Window.partitionBy("anchor", "whole").orderBy("doc", F.shiftright("place", START))) > 1

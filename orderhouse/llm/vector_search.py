@@ -27,11 +27,11 @@ SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS = 8192, 2048, 256
 def quantize(vectors: DataFrame, column: str, scale: int, vec_id: str = "vec_id") -> DataFrame:
     """(vec_id, vec) with every component x as floor(scale * x).
 
-    Vectors that are null or hold a null or non-finite component are left out, as are rows without
+    Vectors that are null, empty or hold a null or non-finite component are left out, as are rows without
     an id. An id stands for one vector: of rows that share it, the least one counts.
     """
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = vectors.where(F.col(vec_id).isNotNull() & F.col(column).isNotNull() & finite).select(
+    whole = vectors.where(F.col(vec_id).isNotNull() & (F.size(column) > 0) & finite).select(
         F.col(vec_id).alias("vec_id"),
         F.transform(column, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vec"))
     return whole.groupBy("vec_id").agg(F.min("vec").alias("vec"))

@@ -47,7 +47,8 @@ def test_border_check_agrees_with_merging(vocabulary_file):
     with open(vocabulary_file, encoding="utf-8") as file:
         known = bpe.Vocabulary(file.read())
     rng = random.Random(1)
-    pairs = [(rng.choice(list(known.inner.items())[:3000]), rng.choice(list(known.last.items())[:3000])) for _ in range(3000)]
+    inner, last = list(known.inner.items())[:3000], list(known.last.items())[:3000]
+    pairs = [(rng.choice(inner), rng.choice(last)) for _ in range(3000)]
     apart = known.apart(*(np.array([p[side][1] for p in pairs]) for side in (0, 1)))
     merged = [known.merge(a[0] + b[0]) == [a[1], b[1]] for a, b in pairs]
     assert apart.tolist() == merged and 0 < sum(merged) < len(merged)

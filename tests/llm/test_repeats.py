@@ -6,15 +6,21 @@ import hashlib
 import random
 
 import pytest
+import xxhash
 
 from orderhouse.llm import repeats
 
 
+def signed_hash(text: bytes) -> int:
+    """Spark's xxhash64, which orders texts that share an id."""
+    return int.from_bytes(xxhash.xxh64(text, 42).digest(), "big", signed=True)
+
+
 def plain(rows):
-    first, order = {}, sorted(range(len(rows)), key=lambda i: (rows[i][0] is None, rows[i][0] or 0))
+    first = {}
     texts = [(t or "").encode() for _, t in rows]
-    place = lambda i, s: (rows[i][0] is None, rows[i][0] or 0, s)
-    for i in order:
+    place = lambda i, s: (rows[i][0] is None, rows[i][0] or 0, signed_hash(texts[i]), s)
+    for i in range(len(rows)):
         for s in range(len(texts[i]) - 99):
             w = texts[i][s:s + 100]
             first[w] = min(first.get(w, place(i, s)), place(i, s))
@@ -47,6 +53,16 @@ def test_removed_bytes_equal_a_search_over_all_windows(documents, monkeypatch, c
     assert sorted(map(tuple, got), key=str) == plain(rows)
 
 
+def test_many_texts_without_ids_or_under_one_id(documents):
+    rng = random.Random(8)
+    passages = ["".join(rng.choices("abcdé ", k=160)) for _ in range(40)]
+    rows = [(rng.choice([None, None, 7, i]), "".join(rng.choices("abcdef ", k=rng.randint(0, 60))) + rng.choice(passages))
+            for i in range(3000)]
+    rows += rows[:50]
+    got = repeats.remove_repeats(documents(rows).repartition(5)).drop("kept").collect()
+    assert sorted(map(tuple, got), key=str) == plain(rows)
+
+
 def test_texts_longer_than_a_piece(documents):
     rng = random.Random(7)
     text = "".join(rng.choices("abcdefg ", k=repeats.PIECE + 5000))
