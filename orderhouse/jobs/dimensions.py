@@ -49,12 +49,12 @@ def build_fact_orders(spark: SparkSession, root: str, store: TableStore | None =
     dim_customers = build_dim_customers(spark, root, store)
     dim_products = build_dim_products(spark, root, store)
     orders, products = load(spark, root, "shop_orders", "products")
-    facts = store.write("fact_orders_staged",
-                        dims.build_fact_orders(orders, products, dim_customers, dim_products))
-    broken = star.check_fact_references(facts, dim_date, dim_customers, dim_products)
-    if not broken.isEmpty():
-        raise ValueError("facts refer to keys missing from their dimensions; nothing written")
-    return store.write("fact_orders", facts)
+
+    def check(facts: DataFrame) -> None:
+        if not star.check_fact_references(facts, dim_date, dim_customers, dim_products).isEmpty():
+            raise ValueError("facts refer to keys missing from their dimensions; nothing published")
+
+    return store.write("fact_orders", dims.build_fact_orders(orders, products, dim_customers, dim_products), check=check)
 
 
 def scd2_apply_updates(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -68,10 +68,12 @@ def scd2_apply_updates(spark: SparkSession, root: str, store: TableStore | None
     dim, updates = load(spark, root, "dim_customers", "customer_updates")
     merged, conflicts = scd2.scd2_apply(dim, updates)
     store.write("dim_customers_conflicts", conflicts)
-    staged = store.write("dim_customers_staged", merged)
-    if not scd2.new_open_versions(dim, staged).isEmpty():
-        raise ValueError("merge would leave keys with several open versions; nothing written")
-    written = store.write("dim_customers", staged)
+
+    def check(written: DataFrame) -> None:
+        if not scd2.new_open_versions(dim, written).isEmpty():
+            raise ValueError("merge would leave keys with several open versions; nothing published")
+
+    written = store.write("dim_customers", merged, check=check)
     store.record_issued_from("customer_sk", written, "customer_sk")
     return written
 

@@ -13,7 +13,7 @@ never reused after a truncate or a delete.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,10 @@ class _FileSystem:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
+    def touch(self, path: str) -> None:
+        p, fs = self._path(path)
+        fs.create(p).close()
+
     def list_dirs(self, path: str) -> list[str]:
         p, fs = self._path(path)
         if not fs.exists(p):
@@ -105,14 +109,25 @@ class TableStore:
                  if e.startswith(_VERSION_PREFIX)]
         return self._version_path(name, (max(taken) if taken else 0) + 1)
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the table read back."""
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return the table read back.
+
+        ``check`` sees the written rows before any reader does. If it raises, the version is never published,
+        so a table is checked and still written only once.
+        """
         path = self.next_version_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+        if check is None:
+            writer.parquet(path)
+            return self.spark.read.parquet(path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        written = self.spark.read.parquet(path)
+        check(written)
+        self._fs.touch(f"{path}/_SUCCESS")
+        return written
 
     def create(self, name: str, rows: DataFrame | T.StructType) -> DataFrame:
         """Create the table with these rows, or empty with this schema; one that exists stays as it is."""

@@ -96,3 +96,17 @@ def test_reading_a_customer_needs_one_bucket(spark, sf001):
     loads.dedupe_shop_orders(spark, sf001).write.mode("overwrite").saveAsTable("lines_without_buckets")
     with pytest.raises(RuntimeError, match="more than one bucket"):
         loads.customer_lines(spark, "lines_without_buckets", 1)
+
+
+def test_checked_table_is_written_once_and_published_after_the_check(spark, store):
+    store.write("t", spark.range(3))
+
+    def refuse(written):
+        assert written.count() == 5 and store.read("t").count() == 3  # readers still see the old rows
+        raise ValueError("faulty")
+
+    with pytest.raises(ValueError, match="faulty"):
+        store.write("t", spark.range(5), check=refuse)
+    assert store.read("t").count() == 3
+    store.write("t", spark.range(4), check=lambda written: None)
+    assert store.read("t").count() == 4
