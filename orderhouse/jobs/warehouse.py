@@ -4,16 +4,19 @@ schema, applies customer changes and writes every report table.
 Steps, in order (each writes into the store, so a failed run leaves the previous versions of
 every table readable):
 
-1. Check the customer and product exports; write their violation reports and the clean rows.
-2. Split order lines into clean lines and a quarantine; ingest new order requests after
-   the highest order id in use.
+1. Check the customer and product exports; write their violation reports, the clean rows and a
+   quarantine with reasons. All later steps use the clean rows alone.
+2. Split order lines into clean lines and a quarantine, to which lines of quarantined customers and
+   products go; add the accepted order requests.
 3. Merge the product export into the product dimension, apply the customer change feed,
    then record differences between the customer export and the dimension as new versions.
 4. Extend the calendar to cover every order date; put every order line beside the exported facts.
-   The exported facts number other sales, so lines get ids above theirs and keep their own
-   order id in ``source_order_id``.
+   The exported facts number other sales, so lines keep their own order id in ``source_order_id``.
 5. Check the star's references and the customer dimension; write the report tables.
 
+Requests and the facts of order lines get ids from ranges of their own, each at the place of the number
+that it came with. An id thus stays with its sale, however the exports grow between two runs.
+
 Returns one row per written table: step, table_name, rows.
 """
 
@@ -36,6 +39,9 @@ from orderhouse.sources.specs import FACT_ORDERS_STORED
 SUMMARY = T.StructType([T.StructField("step", T.StringType()), T.StructField("table_name", T.StringType()),
                         T.StructField("rows", T.LongType())])
 
+#: Exports number their lines and facts below the first; requests and facts of order lines come after.
+REQUEST_IDS, LINE_FACT_IDS = 1 << 40, 1 << 41
+
 #: Every report on the shop's tables and the star; their parameters name the tables they read.
 REPORTS = (
     shop.multi_product_customers, shop.customer_spend, shop.customer_spend_summary, shop.customers_without_orders,
@@ -65,20 +71,29 @@ def nightly_warehouse_refresh(spark: SparkSession, root: str, store: TableStore
         return out
 
     # 1. checked loads of the exports
-    for name, batch, violations in (("customers", customers, loads.customer_violations(customers)),
-                                    ("products", products, loads.product_violations(products))):
+    def put_clean(name: str, batch: DataFrame, violations: DataFrame) -> DataFrame:
         found = put("load", f"{name}_violations", violations)
-        faulty = found.select(F.col("row_key").alias("_faulty")).distinct()
-        put("load", name, batch.join(faulty, F.col(batch.columns[0]).eqNullSafe(F.col("_faulty")), "left_anti"))
+        key = batch.columns[0]
+        faults = found.groupBy(F.col("row_key").alias("_faulty")).agg(F.sort_array(F.collect_set("rule")).alias("reasons"))
+        judged = batch.join(faults, F.col(key).eqNullSafe(F.col("_faulty")), "left").drop("_faulty")
+        put("load", f"{name}_quarantine", judged.where("reasons is not null"))
+        return put("load", name, judged.where("reasons is null").drop("reasons"))
+
+    customers = put_clean("customers", customers, loads.customer_violations(customers))
+    products = put_clean("products", products, loads.product_violations(products))
 
     # 2. order lines and new requests
     classified = put("orders", "orders_classified", loads.quarantine_orders(orders, customers, products))
     clean = classified.where(F.col("is_clean")).select("order_id", "customer_id", "product_id",
                                                        "quantity", "order_date")
     put("orders", "orders_quarantine", classified.where(~F.col("is_clean")).drop("is_clean"))
-    last_id = orders.agg(F.max("order_id")).first()[0] or 0
+    highest = orders.select("order_id").unionByName(facts.select("order_id")).agg(F.max("order_id")).first()[0] or 0
+    if highest >= REQUEST_IDS:
+        raise ValueError(f"exported ids must stay below {REQUEST_IDS}")
     requested = loads.classify_requests(requests, customers, products)
-    accepted = put("orders", "order_requests_accepted", loads.number_accepted(requested, last_id + 1))
+    accepted = put("orders", "order_requests_accepted", requested.where(F.size("reasons") == 0).select(
+        (F.col("request_id") + REQUEST_IDS).alias("order_id"), "request_id", "customer_id", "product_id", "quantity",
+        "order_date"))
     put("orders", "order_requests_quarantine", loads.refused_requests(requested))
     all_orders = put("orders", "orders", clean.unionByName(
         accepted.select("order_id", "customer_id", "product_id", "quantity", "order_date")))
@@ -98,9 +113,8 @@ def nightly_warehouse_refresh(spark: SparkSession, root: str, store: TableStore
               .agg(F.min("d").alias("first_day"), F.max("d").alias("last_day")))
     new_calendar = put("star", "dim_date", dims.calendar(bounds.where(F.col("first_day").isNotNull())))
     stored_facts = apply_generated(facts, FACT_ORDERS_STORED)
-    highest = facts.agg(F.max("order_id")).first()[0] or 0
     added = dims.build_fact_orders(all_orders, products, new_customers, new_products).withColumn(
-        "source_order_id", F.col("order_id")).withColumn("order_id", F.col("order_id") + highest)
+        "source_order_id", F.col("order_id")).withColumn("order_id", F.col("order_id") + LINE_FACT_IDS)
     new_facts = put("star", "fact_orders", stored_facts.unionByName(added, allowMissingColumns=True))
 
     # 5. checks and reports

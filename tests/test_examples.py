@@ -6,11 +6,14 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderhouse.jobs import warehouse
 from orderhouse.plans import shop, star
 from orderhouse.sources import TableStore, read_table
 
+TABLES = ("customers", "products", "shop_orders", "order_requests", "dim_customers", "customer_updates",
+          "dim_products", "dim_date")
 JAN, FEB = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 7)
 
 
@@ -128,13 +131,28 @@ def test_customer_versions(spark):
     assert _rows(star.changed_customers(dim)) == [("1", 2)]
 
 
-def test_nightly_refresh_keeps_every_order_line_and_can_run_again(spark, data_dir):
-    root, store = str(data_dir / "sf0.001"), TableStore.for_run(spark, "nightly-test")
-    for _ in range(2):
+def test_nightly_refresh_agrees_with_itself_while_exports_grow(spark, data_dir, tmp_path):
+    """The first night has only every other line and request; later lines come between those."""
+    full, store = str(data_dir / "sf0.001"), TableStore.for_run(spark, "nightly-test")
+    for name in (*TABLES, "fact_orders"):
+        table = read_table(spark, full, name)
+        grows = name in ("shop_orders", "order_requests")
+        table.where(F.col(table.columns[0]) % 2 == 0 if grows else F.lit(True)).write.parquet(f"{tmp_path}/{name}.parquet")
+    issued = []
+    for root in (str(tmp_path), full):
         rows = {r.table_name: r.rows for r in warehouse.nightly_warehouse_refresh(spark, root, store).collect()}
         exported = read_table(spark, root, "fact_orders").count()
         assert rows["fact_orders"] == exported + rows["orders"]
-        facts = store.read("fact_orders")
+        facts, orders = store.read("fact_orders"), store.read("orders")
         assert facts.select("order_id").distinct().count() == rows["fact_orders"]
         assert facts.where("source_order_id is not null").select("source_order_id").distinct().count() == rows["orders"]
         assert {r.__name__ for r in warehouse.REPORTS} <= set(rows)
+        named = orders.where("customer_id is not null")
+        assert named.join(store.read("customers"), "customer_id", "left_anti").isEmpty()
+        assert rows["customers"] + rows["customers_quarantine"] == read_table(spark, root, "customers").count()
+        assert store.read("customers_quarantine").where("size(reasons) = 0").isEmpty()
+        assert store.read("orders_enriched").count() == rows["orders"]
+        requests = store.read("order_requests_accepted")
+        issued.append(({tuple(r) for r in requests.select("request_id", "order_id").collect()},
+                       {tuple(r) for r in facts.select("source_order_id", "order_id").collect()}))
+    assert issued[0][0] < issued[1][0] and issued[0][1] < issued[1][1]
