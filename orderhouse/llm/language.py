@@ -11,18 +11,19 @@ at most ``sample_rows`` different texts per language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1 << 12
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Marks belong to their letter: without vowel signs, words of many scripts would fall apart.
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 #: Bytes hashed at once, so that memory stays bounded for very long texts.
 BLOCK = 1 << 20
 
@@ -30,7 +31,7 @@ BLOCK = 1 << 20
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Counts of hashed n-grams, or None without a letter."""
     letters = NOT_LETTERS.sub(" ", text or "").strip()
-    if not any(map(str.isalpha, letters)):  # what is left may also be signs such as a raised 2
+    if not any(map(str.isalpha, letters)):  # what is left may be marks alone
         return None
     data = np.frombuffer(f" {letters.lower()} ".encode(), np.uint8)
     counts = np.zeros(DIMENSIONS)

@@ -96,12 +96,15 @@ def plan_mix(documents: DataFrame, schedules: Sequence[tuple[float, float]] = SC
 def mix_documents(documents: DataFrame, **options) -> DataFrame:
     """The training corpus: the documents' columns, once per use, sorted by ``position``.
 
-    ``words_taken`` tells the loader how many words of the text the use takes.
+    ``words_taken`` tells the loader how many words of the text the use takes. Columns of the documents with
+    either name are replaced.
     """
-    # Rows with equal id and text are one document here that keeps the uses of all of them.
-    uses = plan_mix(documents, **options).groupBy(*KEY_COLUMNS).agg(F.flatten(F.collect_list("uses")).alias("_uses"))
-    rows = documents.select(F.struct("*").alias("_row"), *document_key()).dropDuplicates(KEY_COLUMNS)
-    used = rows.join(uses, KEY_COLUMNS).select("_row", F.explode("_uses").alias("_use"))
+    # Rows with equal id, text and source are one document here that keeps the uses of all of them.
+    key = [*KEY_COLUMNS, "_source"]
+    source = F.xxhash64("source").alias("_source")
+    uses = plan_mix(documents, **options).groupBy(*KEY_COLUMNS, source).agg(F.flatten(F.collect_list("uses")).alias("_uses"))
+    rows = documents.select(F.struct("*").alias("_row"), *document_key(), source).dropDuplicates(key)
+    used = rows.join(uses, key).select("_row", F.explode("_uses").alias("_use"))
     out = used.select(*(F.col("_row")[c].alias(c) for c in documents.columns if c not in ("position", "words_taken")), F.col("_use.position").alias("position"),
                       F.col("_use.words").alias("words_taken"))
     return out.repartitionByRange(F.col("position"), F.col("doc_id")).sortWithinPartitions("position", "doc_id")

@@ -91,9 +91,11 @@ def fit_evidence(sample: DataFrame, label: str, held: DataFrame, vocabulary: int
 def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> tuple[Evidence, Evidence]:
     """Models for low quality and toxicity from at most ``sample_rows`` labelled documents.
 
-    The sample is the same in every run. Labels that are null or name no document don't count.
+    The sample is the same in every run. Labels that are null or name no document don't count; of
+    contradictory ones the worse counts.
     """
-    chosen = (labels.select("doc_id", "quality", "toxic").dropna().dropDuplicates(["doc_id"])
+    chosen = (labels.select("doc_id", "quality", "toxic").dropna()
+              .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     tokens = F.udf(lambda text: sorted(features(text)), "array<string>")
     sample = materialize(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(

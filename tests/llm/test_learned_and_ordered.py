@@ -72,6 +72,12 @@ def test_languages_of_held_out_texts(documents):
         "string"))).collect()] == ["und"] * 3
 
 
+def test_vowel_signs_stay_in_their_words():
+    whole = language.ngram_counts("हिन्दी की किताब")
+    assert not np.array_equal(whole, language.ngram_counts("ह न द क क त ब"))
+    assert language.ngram_counts("\u093f 12 ²") is None
+
+
 def test_a_language_of_many_copies_is_learned(documents):
     # Sentences made up for this test, each copied 2,000 times.
     texts = ["the cat sat on the mat", "rain fell all day long", "we walked home at night", "bread and butter"]
