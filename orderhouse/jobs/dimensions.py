@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderhouse.jobs.common import load, store_for
 from orderhouse.plans import dimensions as dims
 from orderhouse.operators import scd2
-from orderhouse.plans import star
+from orderhouse.plans import identity, star
 from orderhouse.sources import TableStore
 
 
@@ -101,6 +101,20 @@ def repair_dim_customers(spark: SparkSession, root: str, store: TableStore | Non
     return store.write("dim_customers", repaired.select(*dim.columns))
 
 
+def merge_customer_histories(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Join the histories of records that belong to one person, in one write; ``replaced_customers`` says which
+    key each replaced one became. The dimension is published only if its check finds no fault."""
+    store = store_for(spark, store, "merge_customer_histories")
+    customers, dim = load(spark, root, "customers", "dim_customers")
+    replaced = store.write("replaced_customers", identity.replaced_keys(identity.customer_merges(customers, dim)))
+
+    def check(written: DataFrame) -> None:
+        if not star.check_dim_customers(written).isEmpty():
+            raise ValueError("merged histories break the rules of the dimension; nothing published")
+
+    return store.write("dim_customers", identity.merge_histories(dim, replaced), check=check)
+
+
 def sync_dim_customers_from_shop(spark: SparkSession, root: str, store: TableStore | None = None,
                                  as_of: str = "2025-01-01") -> DataFrame:
     """Record differences between the customer export and the dimension as new versions."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions import normal_email, plain_id_text
 from orderhouse.operators.components import record_components
+from orderhouse.operators.scd2 import repair_history
 
 
 def customer_identity_groups(customers: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -50,3 +51,20 @@ def merge_customers(customers: DataFrame, moved_orders: DataFrame, merges: DataF
     return people.join(lines, "remaining_id", "left").select(
         F.col("remaining_id").alias("customer_id"), "name", "email", "created_at", "merged_records",
         F.coalesce("order_lines", F.lit(0)).cast("bigint").alias("order_lines"))
+
+
+def replaced_keys(merges: DataFrame) -> DataFrame:
+    """(customer_id, remaining_id) as business keys, for the records that gave way to another one."""
+    return merges.where("customer_id != remaining_id").select(
+        *(plain_id_text(c).alias(c) for c in ("customer_id", "remaining_id")))
+
+
+def merge_histories(dim_customers: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The customer dimension with one history per person.
+
+    Every version keeps its surrogate key, so facts stay as they are. Versions of replaced keys go to the
+    remaining one, where each ends when the next begins and only a last one without an end is active.
+    """
+    moved = dim_customers.join(replaced, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("remaining_id", "customer_id"))
+    return repair_history(moved.select(*dim_customers.columns)).select(*dim_customers.columns)
