@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions import timestamp_ntz
 from orderhouse.jobs.common import load, store_for
+from orderhouse.operators.constraints import union_all
+from orderhouse.operators.curve import write_order
 from orderhouse.operators.keys import apply_defaults, apply_generated
+from orderhouse.operators.references import delete_with_dependents, dependents_first
 from orderhouse.plans import identity, loads
 from orderhouse.plans.shop import order_lines
 from orderhouse.sources import TableStore
-from orderhouse.sources.specs import CUSTOMERS, FACT_ORDERS_STORED, ORDERS, PRODUCTS
+from orderhouse.sources.specs import CUSTOMERS, FACT_ORDERS_STORED, ORDERS, PRODUCTS, REFERENCES
+
+#: Columns in which every batch is compared with the rows already stored.
+UNIQUE_COLUMNS = {"customers": (*CUSTOMERS.primary_key, *CUSTOMERS.unique), "products": PRODUCTS.primary_key,
+                  "orders": ORDERS.primary_key}
 
 
 def _checked_write(store: TableStore, table: str, batch: DataFrame, violations: DataFrame,
@@ -24,7 +31,7 @@ def _checked_write(store: TableStore, table: str, batch: DataFrame, violations:
     found = store.write(f"{table}_violations", violations)
     if found.isEmpty():
         before = store.read(table).count() if append and store.exists(table) else 0
-        written = (store.append if append else store.write)(table, batch)
+        written = (store.append if append else store.write)(table, batch, looked_up_by=UNIQUE_COLUMNS[table])
         if written.count() - before != batch.count():
             raise RuntimeError(f"{table} doesn't hold the rows of its batch; is another job writing to it?")
     return found
@@ -90,9 +97,9 @@ def append_shop_increment(spark: SparkSession, root: str, store: TableStore | No
 
     old_customers, new_customers = split(customers, "created_at")
     old_orders, new_orders = split(orders, "order_date")
-    stored_customers = store.create("customers", old_customers)
+    stored_customers = store.create("customers", old_customers, UNIQUE_COLUMNS["customers"])
     stored_products = store.create("products", products)
-    stored_orders = store.create("orders", old_orders)
+    stored_orders = store.create("orders", old_orders, UNIQUE_COLUMNS["orders"])
     new_customers = store.write("customers_increment", new_customers.exceptAll(stored_customers))
     new_orders = store.write("orders_increment", new_orders.exceptAll(stored_orders))
 
@@ -100,8 +107,8 @@ def append_shop_increment(spark: SparkSession, root: str, store: TableStore | No
     found = store.write("increment_violations", loads.customer_violations(new_customers, stored_customers).unionByName(
         loads.order_violations(new_orders, known, stored_products, stored_orders)).distinct())
     if found.isEmpty():
-        store.append("customers", new_customers)
-        store.append("orders", new_orders)
+        store.append("customers", new_customers, UNIQUE_COLUMNS["customers"])
+        store.append("orders", new_orders, UNIQUE_COLUMNS["orders"])
         store.record_issued_from("order_id", new_orders, "order_id")
     return found
 
@@ -228,6 +235,40 @@ def delete_products_restrict(spark: SparkSession, root: str, store: TableStore |
     return found
 
 
+def delete_products_cascade(spark: SparkSession, root: str, store: TableStore | None = None,
+                            category: str = "Garden") -> DataFrame:
+    """Delete a category's products with everything that refers to them, in the shop and in the star.
+
+    Returns (table_name, row_key) of what was removed, the key being the table's first column. Tables are written
+    before those that they refer to, so an interrupted run leaves no dangling reference, and a repeated one
+    removes the rest.
+    """
+    store = store_for(spark, store, "delete_products_cascade")
+    names = dependents_first(REFERENCES)
+    reached = delete_with_dependents(dict(zip(names, load(spark, root, *names))), REFERENCES, "products",
+                                     F.col("category") == category)
+    removed = store.write("deleted_rows", union_all(rows.select(
+        F.lit(name).alias("table_name"), F.col(rows.columns[0]).cast("bigint").alias("row_key")).distinct()
+        for name, (_, rows) in reached.items()))
+    for name, (remaining, _) in reached.items():
+        store.write(name, remaining)
+    return removed
+
+
+def cluster_orders_by_customer_and_date(spark: SparkSession, root: str, store: TableStore | None = None,
+                                        rows_per_file: int = 5_000_000) -> DataFrame:
+    """Write the order lines so that a customer's lines and a day's lines each lie in few files.
+
+    Files follow a curve through customers and days, and Parquet's value ranges let a lookup by either skip the
+    others. Unlike buckets, this also serves ranges of days and needs no catalog.
+    """
+    store = store_for(spark, store, "cluster_orders_by_customer_and_date")
+    (orders,) = load(spark, root, "shop_orders")
+    axes = {"customer": F.col("customer_id"), "day": F.unix_date(F.to_date("order_date"))}
+    return store.write("orders_by_customer_and_date", write_order(
+        orders, axes, "order_id", files=max(16, -(-orders.count() // rows_per_file))))
+
+
 def cluster_orders_by_customer(spark: SparkSession, root: str, store: TableStore | None = None,
                                buckets: int | None = None, table: str = "orders_by_customer",
                                rows_per_file: int = 20_000_000) -> DataFrame:

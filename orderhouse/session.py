@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keys of small batches are compared with the Bloom filters of stored tables, value by value.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "1000",
     # Streams that remember every order id keep them on disk, not in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

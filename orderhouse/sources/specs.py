@@ -131,3 +131,25 @@ FACT_ORDERS_STORED = TableSpec(
 
 SPECS = {s.name: s for s in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_REQUESTS, DIM_CUSTOMERS,
                              CUSTOMER_UPDATES, DIM_PRODUCTS, DIM_DATE, FACT_ORDERS)}
+
+
+@dataclass(frozen=True)
+class Reference:
+    """Rows of ``child`` belong to the row of ``parent`` whose ``key`` equals their ``column``."""
+
+    child: str
+    column: str
+    parent: str
+    key: str
+
+
+REFERENCES = (
+    Reference("shop_orders", "customer_id", "customers", "customer_id"),
+    Reference("shop_orders", "product_id", "products", "product_id"),
+    Reference("customer_updates", "customer_id", "customers", "customer_id"),
+    Reference("dim_customers", "customer_id", "customers", "customer_id"),
+    Reference("dim_products", "product_id", "products", "product_id"),
+    Reference("fact_orders", "customer_sk", "dim_customers", "customer_sk"),
+    Reference("fact_orders", "product_sk", "dim_products", "product_sk"),
+    Reference("fact_orders", "order_date_sk", "dim_date", "date_sk"),
+)

@@ -13,7 +13,7 @@ never reused after a truncate or a delete.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ from orderhouse.sources.specs import SPECS, TableSpec
 _VERSION_PREFIX = "v="
 
 
+def _bloom_filters(columns: Sequence[str]) -> dict[str, str]:
+    """Parquet options for a Bloom filter on each of the columns."""
+    return {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
+
+
 def read_table(spark: SparkSession, root: str, name: str, spec: TableSpec | None = None) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with the declared schema of the table."""
     spec = spec or SPECS[name]
@@ -110,14 +115,16 @@ class TableStore:
         return self._version_path(name, (max(taken) if taken else 0) + 1)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+              check: Callable[[DataFrame], None] | None = None, looked_up_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the table read back.
 
+        Columns in ``looked_up_by`` get Bloom filters, so a search for a few of their values skips most of the table.
+
         ``check`` sees the written rows before any reader does. If it raises, the version is never published,
         so a table is checked and still written only once.
         """
         path = self.next_version_path(name)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**_bloom_filters(looked_up_by))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if check is None:
@@ -129,22 +136,23 @@ class TableStore:
         self._fs.touch(f"{path}/_SUCCESS")
         return written
 
-    def create(self, name: str, rows: DataFrame | T.StructType) -> DataFrame:
+    def create(self, name: str, rows: DataFrame | T.StructType, looked_up_by: Sequence[str] = ()) -> DataFrame:
         """Create the table with these rows, or empty with this schema; one that exists stays as it is."""
         if self.exists(name):
             return self.read(name)
-        return self.truncate(name, rows) if isinstance(rows, T.StructType) else self.write(name, rows)
+        return self.truncate(name, rows) if isinstance(rows, T.StructType) else self.write(
+            name, rows, looked_up_by=looked_up_by)
 
     def truncate(self, name: str, schema: T.StructType) -> DataFrame:
         """Empty the table (a new, empty version); key sequences are left as they are."""
         return self.write(name, self.spark.createDataFrame([], schema))
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def append(self, name: str, df: DataFrame, looked_up_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to the current version of ``name`` (creating it when absent)."""
         path = self.current_path(name)
         if path is None:
-            return self.write(name, df)
-        df.write.mode("append").parquet(path)
+            return self.write(name, df, looked_up_by=looked_up_by)
+        df.write.mode("append").options(**_bloom_filters(looked_up_by)).parquet(path)
         return self.spark.read.parquet(path)
 
     def publish_view(self, name: str, view_name: str | None = None) -> DataFrame:
