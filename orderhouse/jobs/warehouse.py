@@ -12,7 +12,8 @@ every table readable):
    then record differences between the customer export and the dimension as new versions.
 4. Extend the calendar to cover every order date; put every order line beside the exported facts.
    The exported facts number other sales, so lines keep their own order id in ``source_order_id``.
-5. Check the star's references and the customer dimension; write the report tables.
+5. Check the star's references and the customer dimension; write the report tables. Reports on spend and
+   revenue all start from one table of units sold per customer, product and month.
 
 Requests and the facts of order lines get ids from ranges of their own, each at the place of the number
 that it came with. An id thus stays with its sale, however the exports grow between two runs.
@@ -122,10 +123,11 @@ def nightly_warehouse_refresh(spark: SparkSession, root: str, store: TableStore
                                                                        new_customers, new_products))
     put("checks", "dim_customer_faults", star.check_dim_customers(new_customers))
     tables = {"customers": customers, "products": products, "orders": all_orders, "fact": new_facts,
+              "units": put("reports", "sales_units", shop.sales_units(all_orders)),
               "dim_date": new_calendar, "dim_customers": new_customers, "dim_products": new_products}
     for report in REPORTS:
-        inputs = [tables[name] for name in signature(report).parameters if name in tables]
-        put("reports", report.__name__, report(*inputs))
+        inputs = {name: tables[name] for name in signature(report).parameters if name in tables}
+        put("reports", report.__name__, report(**inputs))
     put("reports", "report_totals", reconcile.report_totals(customers, products, all_orders, new_facts,
                                                             new_calendar, new_products))
     store.publish_view("customer_spend_summary")

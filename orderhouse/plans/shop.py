@@ -31,10 +31,20 @@ def order_lines(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
 
-def customer_product_units(orders: DataFrame) -> DataFrame:
-    """Per (customer_id, product_id): summed quantity and number of distinct lines."""
-    return (order_lines(orders)
-            .groupBy("customer_id", "product_id")
+def sales_units(orders: DataFrame) -> DataFrame:
+    """Summed quantity and number of distinct lines per customer_id, product_id and month_start.
+
+    Write this once and pass it to several reports as ``units``: each then starts from it and never reads the
+    order lines.
+    """
+    return summed_units(orders, "customer_id", "product_id", "month_start")
+
+
+def summed_units(orders: DataFrame, *keys: str, units: DataFrame | None = None) -> DataFrame:
+    """Summed quantity (``units``) and number of distinct lines per key, from ``units`` where it is given."""
+    if units is not None:
+        return units.groupBy(*keys).agg(F.sum("units").alias("units"), F.sum("order_lines").alias("order_lines"))
+    return (order_lines(orders).withColumn("month_start", month_start("order_date")).groupBy(*keys)
             .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("order_lines")))
 
 
@@ -57,25 +67,28 @@ def multi_product_customers(customers: DataFrame, orders: DataFrame, more_than:
             .select("customer_id", "name", F.col("distinct_products").cast("bigint")))
 
 
-def customer_totals(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_totals(customers: DataFrame, products: DataFrame, orders: DataFrame,
+                    units: DataFrame | None = None) -> DataFrame:
     """Per customer present in ``customers`` with at least one line of a known product:
     ``total_spend`` (NULL when every line value is NULL)."""
-    per_customer = (_priced(customer_product_units(orders), products)
+    per_customer = (_priced(summed_units(orders, "customer_id", "product_id", units=units), products)
                     .groupBy("customer_id").agg(F.sum("value").alias("total_spend")))
     return per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
-def customer_spend(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_spend(customers: DataFrame, products: DataFrame, orders: DataFrame,
+                   units: DataFrame | None = None) -> DataFrame:
     """Spend of every ordering customer, highest first (NULL spend first)."""
-    totals = customer_totals(customers, products, orders)
+    totals = customer_totals(customers, products, orders, units)
     return (customers.select("customer_id", "name").join(totals, "customer_id")
             .select("customer_id", "name", as_money("total_spend").alias("total_spend"))
             .orderBy(F.col("total_spend").desc_nulls_first(), F.col("customer_id").asc()))
 
 
-def customer_spend_summary(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_spend_summary(customers: DataFrame, products: DataFrame, orders: DataFrame,
+                           units: DataFrame | None = None) -> DataFrame:
     """Every customer's spend, 0 when nothing was added; read highest first."""
-    totals = customer_totals(customers, products, orders)
+    totals = customer_totals(customers, products, orders, units)
     return (customers.select("customer_id", "name").join(totals, "customer_id", "left")
             .select("customer_id", "name",
                     as_money(F.coalesce("total_spend", F.lit(0))).alias("total_spend"))
@@ -118,10 +131,11 @@ def inactive_customers(customers: DataFrame, orders: DataFrame,
             .select("customer_id", "name", "email", "latest_order_date"))
 
 
-def customer_category_spend(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_category_spend(customers: DataFrame, products: DataFrame, orders: DataFrame,
+                            units: DataFrame | None = None) -> DataFrame:
     """Spend and line count per (customer, category as stored); lines of known customers and
     products only. Reused by ``top_customers_per_category``."""
-    priced = _priced(customer_product_units(orders), products, extra=("category",))
+    priced = _priced(summed_units(orders, "customer_id", "product_id", units=units), products, extra=("category",))
     per_pair = (priced.groupBy("customer_id", "category")
                 .agg(F.sum("order_lines").alias("order_lines"), F.sum("value").alias("spend")))
     return (per_pair.join(customers.select("customer_id"), "customer_id", "left_semi")
@@ -130,12 +144,12 @@ def customer_category_spend(customers: DataFrame, products: DataFrame, orders: D
 
 
 def top_customers_per_category(customers: DataFrame, products: DataFrame, orders: DataFrame,
-                               n: int = 2) -> DataFrame:
+                               n: int = 2, units: DataFrame | None = None) -> DataFrame:
     """The ``n`` biggest spenders per category (NULL spend ranks first; ties go to the smaller
     customer id). The rank filter is pushed below the shuffle as a per-partition top-n
     (``WindowGroupLimit``), so a category with many customers never gathers them all in one
     task."""
-    spend = customer_category_spend(customers, products, orders)
+    spend = customer_category_spend(customers, products, orders, units)
     w = Window.partitionBy("category").orderBy(F.col("spend").desc_nulls_first(),
                                                F.col("customer_id").asc())
     top = spend.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
@@ -145,10 +159,11 @@ def top_customers_per_category(customers: DataFrame, products: DataFrame, orders
                      F.col("customer_id").asc()))
 
 
-def customer_lifetime_summary(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_lifetime_summary(customers: DataFrame, products: DataFrame, orders: DataFrame,
+                              units: DataFrame | None = None) -> DataFrame:
     """Per customer: lines, distinct products, first and latest order, total spend."""
-    units = customer_product_units(orders)
-    priced = units.join(products.select("product_id", "price"), "product_id", "left").withColumn(
+    bought = summed_units(orders, "customer_id", "product_id", units=units)
+    priced = bought.join(products.select("product_id", "price"), "product_id", "left").withColumn(
         "value", line_value("price", "units"))
     per_customer = (priced.where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id")
@@ -171,37 +186,30 @@ def customer_lifetime_summary(customers: DataFrame, products: DataFrame, orders:
 # -- reports keyed by product -------------------------------------------------------------------
 
 
-def product_units(orders: DataFrame) -> DataFrame:
-    """Per product_id: lines, summed quantity and distinct buyers."""
-    lines = order_lines(orders)
-    return (lines.groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").alias("units"),
-                 F.count_distinct("customer_id").alias("buyers")))
-
-
-def top_products_by_quantity(products: DataFrame, orders: DataFrame, n: int = 3) -> DataFrame:
+def top_products_by_quantity(products: DataFrame, orders: DataFrame, n: int = 3,
+                             units: DataFrame | None = None) -> DataFrame:
     """The ``n`` known products with the largest total quantity (a NULL total first; ties go
     to the smaller product id)."""
-    totals = (order_lines(orders).where(F.col("product_id").isNotNull())
-              .groupBy("product_id").agg(F.sum("quantity").alias("total_qty")))
+    totals = summed_units(orders, "product_id", units=units).withColumnRenamed("units", "total_qty")
     return (products.select("product_id", "name").join(totals, "product_id")
             .select("product_id", "name", F.col("total_qty").cast("bigint"))
             .orderBy(F.col("total_qty").desc_nulls_first(), F.col("product_id").asc())
             .limit(n))
 
 
-def product_revenue(products: DataFrame, orders: DataFrame) -> DataFrame:
+def product_revenue(products: DataFrame, orders: DataFrame, units: DataFrame | None = None) -> DataFrame:
     """Every product's revenue, 0 when unsold or when all its line values are NULL."""
-    units = (order_lines(orders).where(F.col("product_id").isNotNull())
-             .groupBy("product_id").agg(F.sum("quantity").alias("units")))
     return (products.select("product_id", "name", "category", "price")
-            .join(units, "product_id", "left")
+            .join(summed_units(orders, "product_id", units=units), "product_id", "left")
             .select("product_id", "name", "category",
                     as_money(F.coalesce(line_value("price", "units"), F.lit(0))).alias("revenue")))
 
 
-def product_sales_summary(products: DataFrame, orders: DataFrame) -> DataFrame:
-    stats = product_units(orders.where(F.col("product_id").isNotNull()))
+def product_sales_summary(products: DataFrame, orders: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """Lines, units, revenue and different customers of every product, zero for those never sold."""
+    bought = summed_units(orders, "product_id", "customer_id", units=units)
+    stats = bought.groupBy("product_id").agg(F.sum("order_lines").alias("order_lines"), F.sum("units").alias("units"),
+                                             F.count("customer_id").alias("buyers"))
     return (products.select("product_id", "name", "category", "price")
             .join(stats, "product_id", "left")
             .select("product_id", "name", "category",
@@ -211,9 +219,9 @@ def product_sales_summary(products: DataFrame, orders: DataFrame) -> DataFrame:
                     F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers")))
 
 
-def top_product_per_category(products: DataFrame, orders: DataFrame) -> DataFrame:
+def top_product_per_category(products: DataFrame, orders: DataFrame, units: DataFrame | None = None) -> DataFrame:
     """Highest-revenue product(s) per category, ties kept; an unsold product can win with 0."""
-    revenue = product_revenue(products, orders)
+    revenue = product_revenue(products, orders, units)
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc())
     return (revenue.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1)
             .select("category", "product_id", "name", "revenue")
@@ -223,12 +231,9 @@ def top_product_per_category(products: DataFrame, orders: DataFrame) -> DataFram
 # -- reports over time --------------------------------------------------------------------------
 
 
-def monthly_revenue(products: DataFrame, orders: DataFrame) -> DataFrame:
+def monthly_revenue(products: DataFrame, orders: DataFrame, units: DataFrame | None = None) -> DataFrame:
     """Revenue per month of known-product lines; NULL dates form one NULL month, listed last."""
-    units = (order_lines(orders).where(F.col("product_id").isNotNull())
-             .groupBy(month_start("order_date").alias("month_start"), "product_id")
-             .agg(F.sum("quantity").alias("units")))
-    return (_priced(units, products)
+    return (_priced(summed_units(orders, "month_start", "product_id", units=units), products)
             .groupBy("month_start").agg(F.sum("value").alias("revenue"))
             .select("month_start", as_money("revenue").alias("revenue"))
             .orderBy(F.col("month_start").asc_nulls_last()))
@@ -245,7 +250,6 @@ def monthly_active_customers(orders: DataFrame) -> DataFrame:
             .orderBy("month_start"))
 
 
-
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each month of first orders: how many of its customers order in the months since.
 
