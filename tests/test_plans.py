@@ -3,7 +3,11 @@ below the shuffle, filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from orderhouse.jobs import shop, star
+from orderhouse.operators.spread import spread
+from orderhouse.plans import baskets
 
 
 def _plan(df) -> str:
@@ -33,3 +37,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,1)]" in plan
     plan = _plan(shop.customers_without_orders(spark, sf001))
     assert "ReadSchema: struct<customer_id:bigint>" in plan
+
+
+def test_more_pairs_of_products_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "spread", partial(spread, rows_per_task=10))
+    orders = spark.createDataFrame([(c, p) for c in range(30) for p in range(6)], "customer_id bigint, product_id bigint")
+    pairs = baskets.products_bought_together(orders)
+    assert "hashpartitioning(product_a" in _plan(pairs) and ", 17), REPARTITION_BY_NUM" in _plan(pairs)  # 11 lists of 15 pairs
+    assert {r["customers_both"] for r in pairs.collect()} == {30} and pairs.count() == 15
