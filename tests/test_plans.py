@@ -3,6 +3,7 @@ below the shuffle, filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from orderhouse.jobs import shop, star
@@ -45,3 +46,9 @@ def test_more_pairs_of_products_are_counted_in_more_tasks(spark, monkeypatch):
     pairs = baskets.products_bought_together(orders)
     assert "hashpartitioning(product_a" in _plan(pairs) and ", 17), REPARTITION_BY_NUM" in _plan(pairs)  # 11 lists of 15 pairs
     assert {r["customers_both"] for r in pairs.collect()} == {30} and pairs.count() == 15
+
+
+def test_order_lines_are_summed_in_tasks_by_their_number(spark, sf001):
+    plan = _plan(shop.customer_category_spend(spark, sf001))
+    dealt = re.search(r"Exchange hashpartitioning\(customer_id#\d+L, product_id#\d+L, \d+\), REPARTITION_BY_NUM.*", plan, re.S)
+    assert dealt and "Aggregate" not in dealt[0].split("Scan parquet")[0]  # nothing is gathered before the lines are dealt out
