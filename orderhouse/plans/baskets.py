products_bought_together: form pairs in tasks of bounded size

Symptom: tasks that form pairs of products hold ever more rows as the tables grow, until they spill to disk.
Evidence: with 14.5 million order lines, 40 tasks made 245 million pairs; one held 520 MB before its shuffle write. On 3.6 million lines it was 67 MB in 12 tasks.
Fix: customers are dealt out by the number of pairs their products make, as the counting of pairs already was.
Effect: at 1 GB of input CPU 1703 -> 1682 s, shuffle 7.81 -> 8.36 GB, spill 6.82 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 49 -> 8 s, peak JVM execution memory of a task 1913 -> 306 MB; at 6 GB of input CPU 11366 -> 12063 s, shuffle 58.13 -> 68.74 GB, spill 54.92 -> 7.81 GB, read 7.41 -> 7.41 GB, longest task 71 -> 17 s, peak JVM execution memory of a task 2819 -> 977 MB; with hot keys, at 1 GB of input CPU 965 -> 988 s, shuffle 3.94 -> 4.09 GB, spill 3.14 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 1174 -> 278 MB.

@@ -18,7 +18,8 @@ def products_bought_together(orders: DataFrame, min_customers: int = 20) -> Data
     A customer with very many products would add a pair for every two of them. The ``min_customers - 1``
     customers with the most products can't make a pair common by themselves. So pairs are formed from
     the lists of all others, and a short array per product says which of those few bought it as well.
-    The number of pairs is known from the lengths of the lists, and they are counted in as many tasks as that needs.
+    The number of pairs is known from the lengths of the lists, and they are formed and counted in as many tasks as that
+    needs. A task that forms pairs holds all of them in memory until it has sorted them for the shuffle.
     """
     if min_customers < 1:
         raise ValueError("min_customers must be at least 1")
@@ -33,8 +34,8 @@ def products_bought_together(orders: DataFrame, min_customers: int = 20) -> Data
     sold = bought.join(largest, "customer_id", "left").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("customers"), F.collect_list(F.when(F.col("_large"), F.col("customer_id"))).alias("large"))
     common = materialize(sold.where(F.col("customers") >= min_customers), "common-products")
-    others = bought.join(largest, "customer_id", "left_anti").join(
-        common.select("product_id", F.size("large").alias("few")), "product_id")
+    others = spread(bought.join(largest, "customer_id", "left_anti").join(
+        common.select("product_id", F.size("large").alias("few")), "product_id"), expected or 0, "customer_id")
 
     def side(suffix: str) -> DataFrame:
         return common.select(*(F.col(c).alias(f"{c.removesuffix('_id')}_{suffix}") for c in common.columns))

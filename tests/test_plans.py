@@ -48,6 +48,14 @@ def test_more_pairs_of_products_are_counted_in_more_tasks(spark, monkeypatch):
     assert {r["customers_both"] for r in pairs.collect()} == {30} and pairs.count() == 15
 
 
+def test_more_pairs_of_products_are_formed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "spread", partial(spread, rows_per_task=10))
+    rows = [(c, p) for c in range(30) for p in range(6)] * 2 + [(None, 1), (None, 2), (3, None)]
+    pairs = baskets.products_bought_together(spark.createDataFrame(rows, "customer_id bigint, product_id bigint"))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, 17\), REPARTITION_BY_NUM", _plan(pairs))  # 11 lists of 15 pairs
+    assert {tuple(r)[2:5] for r in pairs.collect()} == {(30, 30, 30)} and pairs.count() == 15
+
+
 def test_order_lines_are_summed_in_tasks_by_their_number(spark, sf001):
     plan = _plan(shop.customer_category_spend(spark, sf001))
     dealt = re.search(r"Exchange hashpartitioning\(customer_id#\d+L, product_id#\d+L, \d+\), REPARTITION_BY_NUM.*", plan, re.S)
