profile_tables: count the values of each type by themselves

Symptom: tasks that count different values run out of memory and spill to disk on larger tables.
Evidence: every column was turned to text and counted beside its table and column names, so a task held the values of all columns at once. With 14.5 million order lines and 300 MB a task, it spilled 978 MB in 618 CPU seconds.
Fix: columns are counted together only with columns of their type, as numbers, dates and times instead of texts, under a short column number.
Effect: at 1 GB of input CPU 1210 -> 796 s, shuffle 2.22 -> 1.53 GB, spill 0.85 -> 0.00 GB, read 2.24 -> 2.27 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 6952 -> 3011 s, shuffle 12.82 -> 9.56 GB, spill 7.66 -> 0.00 GB, read 13.45 -> 13.62 GB, longest task 65 -> 16 s, peak JVM execution memory of a task 884 -> 671 MB; with hot keys, at 1 GB of input CPU 1209 -> 723 s, shuffle 2.20 -> 1.51 GB, spill 0.83 -> 0.00 GB, read 2.19 -> 2.22 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Types whose values are equal exactly when their texts are, so that they can be counted as they are.
+EXACT = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType, T.BooleanType)
 PADDED = r"\A[ \t\r\n]|[ \t\r\n]\z"
 
 
@@ -38,11 +40,25 @@ def _summary(name: str, table: DataFrame) -> DataFrame:
     return table.agg(F.array(*map(column, table.schema.fields)).alias("_columns")).select(F.inline("_columns"))
 
 
-def _values(name: str, table: DataFrame) -> DataFrame:
-    """Every non-null value beside its table and column."""
-    cells = F.array(*(F.struct(F.lit(f.name).alias("column_name"), value_text(F.col(f"`{f.name}`"), f.dataType).alias("value"))
-                      for f in table.schema.fields))
-    return table.select(F.lit(name).alias("table_name"), F.inline(cells)).where("value is not null")
+def _counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each column, how many rows hold each non-null value."""
+    same_type: dict[str, list[DataFrame]] = {}
+    names = [(name, field.name) for name, table in tables.items() for field in table.schema.fields]
+    for name, table in tables.items():
+        cells: dict[str, list[Column]] = {}
+        for field in table.schema.fields:
+            value, exact = F.col(f"`{field.name}`"), isinstance(field.dataType, EXACT)
+            cells.setdefault(field.dataType.simpleString() if exact else "string", []).append(F.struct(
+                F.lit(names.index((name, field.name))).alias("_column"),
+                (value if exact else value_text(value, field.dataType)).alias("value")))
+        for kind, columns in cells.items():
+            same_type.setdefault(kind, []).append(table.select(F.inline(F.array(*columns))).where("value is not null"))
+    counts = reduce(DataFrame.unionByName, (
+        reduce(DataFrame.unionByName, values).groupBy("_column", "value").agg(F.count(F.lit(1)).alias("_rows")).select("_column", "_rows")
+        for values in same_type.values()))
+    name = F.array(*(F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, c in names))
+    return counts.groupBy("_column").agg(F.count(F.lit(1)).alias("distinct_values"), F.max("_rows").alias("top_count")).select(
+        name[F.col("_column")].alias("_name"), "distinct_values", "top_count").select("_name.*", "distinct_values", "top_count")
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -50,13 +66,11 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     value), min_value, max_value, longest and padded.
 
     Distinct values are counted exactly. They are first counted one by one, where each task adds up its own
-    rows before the shuffle, so a value that fills half a table costs no more than a rare one.
+    rows before the shuffle, so a value that fills half a table costs no more than a rare one. Columns of each
+    type are counted by themselves: a task then holds fewer values at once, and numbers and times take less room than texts.
     """
     summaries = reduce(DataFrame.unionByName, (_summary(*t) for t in tables.items()))
-    values = reduce(DataFrame.unionByName, (_values(*t) for t in tables.items()))
     column = ["table_name", "column_name"]
-    counts = values.groupBy(*column, "value").agg(F.count(F.lit(1)).alias("_rows")).groupBy(*column).agg(
-        F.count(F.lit(1)).alias("distinct_values"), F.max("_rows").alias("top_count"))
-    return summaries.join(counts, column, "left").select(
+    return summaries.join(_counts(tables), column, "left").select(
         *column, "row_count", "nulls", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("distinct_values", "top_count")),
         "min_value", "max_value", "longest", "padded")

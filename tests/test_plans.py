@@ -9,6 +9,7 @@ from functools import partial
 from orderhouse.jobs import shop, star
 from orderhouse.operators.spread import spread
 from orderhouse.plans import baskets
+from orderhouse.plans.profile import profile_tables
 
 
 def _plan(df) -> str:
@@ -56,6 +57,16 @@ def test_more_pairs_of_products_are_formed_in_more_tasks(spark, monkeypatch):
     assert {tuple(r)[2:5] for r in pairs.collect()} == {(30, 30, 30)} and pairs.count() == 15
 
 
+def test_columns_of_each_type_are_profiled_by_themselves(spark):
+    """No task holds the values of all columns at once, nor numbers as texts."""
+    rows = [(1, "a"), (1, "a"), (2, ""), (None, None), (2, "A"), (1, None)]
+    profile = profile_tables({"t": spark.createDataFrame(rows, "n bigint, s string"), "u": spark.createDataFrame([], "n bigint")})
+    dealt = set(re.findall(r"Exchange hashpartitioning\(_column#\d+, value#\d+(L?), \d+\)", _plan(profile)))
+    assert dealt == {"L", ""}  # whole numbers and texts
+    assert {(r.table_name, r.column_name): tuple(r)[2:6] for r in profile.collect()} == {
+        ("t", "n"): (6, 1, 2, 3), ("t", "s"): (6, 2, 3, 2), ("u", "n"): (0, 0, 0, 0)}
+
+
 def test_order_lines_are_summed_in_tasks_by_their_number(spark, sf001):
     plan = _plan(shop.customer_category_spend(spark, sf001))
     dealt = re.search(r"Exchange hashpartitioning\(customer_id#\d+L, product_id#\d+L, \d+\), REPARTITION_BY_NUM.*", plan, re.S)
