@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import heapq
 import json
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 NEVER = int(np.iinfo(np.int64).max)
 #: Letters of a word up to which merging in a plain list is quicker than with a heap.
 SHORT = 100
-#: Different words whose encodings a task remembers before it starts afresh.
+#: Different words whose encodings a task remembers. The half that wasn't used for longest makes room.
 REMEMBERED = 150_000
 #: Texts in work at a time: a task holds the words of no more of them, and hands their tokens on at once.
 TEXTS = 200
@@ -59,6 +60,7 @@ class Vocabulary:
         self.words = regex.compile(splitter.replace(r"\s", r"\p{White_Space}")).findall
         self.library_words = lambda text: [text[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(text)]
         self.settled: set[str] = set()
+        self.lowered: set[str] = set()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = {text: np.uint32(i).tobytes() for text, i in special.items()}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
@@ -85,8 +87,12 @@ class Vocabulary:
         usable = [(text, i) for text, i in ids.items() if i in reached]
         self.inner = {text: i for text, i in usable if not text.endswith(self.end)}
         self.last = {text.removesuffix(self.end): i for text, i in usable if text.endswith(self.end)}
-        self.longest = max(map(len, [*self.inner, *self.last]))
+        self.longest: dict[str, int] = {}  # length of the longest token by its first three letters
+        for text in sorted([*self.inner, *self.last], key=len):
+            if len(text) > 2:
+                self.longest[text[:3]] = len(text)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def apart(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | int = NEVER) -> np.ndarray:
         """Whether tokens ``a`` and ``b`` stay apart when their joint text is merged.
@@ -115,10 +121,12 @@ class Vocabulary:
         """Greedy cut into the longest tokens."""
         found, at, size = [], 0, len(word)
         while at < size:
-            token = self.last.get(word[at:]) if size - at <= self.longest else None
-            end = size
-            if token is None:
-                end = min(size - 1, at + self.longest)
+            end = at + self.longest.get(word[at:at + 3], 2)
+            token = self.last.get(word[at:]) if end >= size else None
+            if token is not None:
+                end = size
+            else:
+                end = min(size - 1, end)
                 while (token := self.inner.get(word[at:end])) is None:
                     end -= 1
             found.append(token)
@@ -179,13 +187,27 @@ class Vocabulary:
         failed = border[~self.apart(tokens[border], tokens[border + 1])]
         for i in set(owner[failed].tolist()):
             cuts[i] = self.merge(spelled[i])
-        self.known.update((word, np.array(cut, "<u4").tobytes()) for word, cut in zip(words, cuts))
+        ids = np.fromiter(chain.from_iterable(cuts), "<u4").tobytes()
+        ends = np.cumsum([0, *map(len, cuts)]) * 4
+        self.known.update((word, ids[a:b]) for word, (a, b) in zip(words, pairwise(ends.tolist())))
+
+    def lower(self, text: str) -> str:
+        """Normalised text, but for the kind of white space.
+
+        Python's own small letters are far quicker. They serve where the library has the same for every character;
+        a capital sigma depends on its neighbours in Python alone.
+        """
+        for char in set(text) - self.lowered:
+            if char == "Σ" or unicodedata.category(char) == "Cn" or self.words(char.lower()) != self.words(self.normalize(char)):
+                return self.normalize(text)
+            self.lowered.add(char)
+        return text.lower() if unicodedata.is_normalized("NFC", text) else self.normalize(text)
 
     def split(self, text: str) -> list[str]:
         """Normalised words of a text without special tokens."""
         if text.isascii():
             return self.words(text.lower())
-        text = self.normalize(text)
+        text = self.lower(text)
         # Young characters may be letters to one library and not to the other; then the slower one decides.
         for char in set(text) - self.settled:
             probe = f"a{char}{char}1"
@@ -198,10 +220,12 @@ class Vocabulary:
         """Token ids of each text as little-endian 32-bit numbers."""
         pieces = [[p if p in self.special else self.split(p) for p in self.specials.split(text)]
                   if self.specials.search(text) else [self.split(text)] for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = {w for parts in pieces for p in parts if isinstance(p, list) for w in p} - self.known.keys()
-        self.learn(list(new))
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        new = set(chain.from_iterable(p for parts in pieces for p in parts if isinstance(p, list))) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        self.learn(list(new - again))
         return [b"".join(self.special[p] if isinstance(p, str) else b"".join(map(self.known.__getitem__, p))
                          for p in parts) for parts in pieces]
 
@@ -212,10 +236,13 @@ def _vocabulary(definition: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _contents(definition: str) -> dict[int, str]:
-    """Text of every token by its id."""
+def _contents(definition: str) -> np.ndarray:
+    """Text of every token at the place of its id."""
     spec = json.loads(definition)
-    return {i: text for text, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    texts = {i: text for text, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    contents = np.full(max(texts) + 1, None, object)
+    contents[list(texts)] = list(texts.values())
+    return contents
 
 
 def _parts(batches: Iterator[pa.Array]) -> Iterator[list]:
@@ -249,9 +276,8 @@ def decode(ids: Column | str, vocabulary: Broadcast) -> Column:
     """The text of token ids as ``encode`` gives them: the tokens' contents with spaces between; null for null."""
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        content = _contents(vocabulary.value).__getitem__
+        contents = _contents(vocabulary.value)
         for part in _parts(batches):
-            yield pa.array([None if i is None else " ".join(map(content, np.frombuffer(i, "<u4").tolist()))
-                            for i in part], pa.string())
+            yield pa.array([None if i is None else " ".join(contents[np.frombuffer(i, "<u4")]) for i in part], pa.string())
 
     return run(ids)

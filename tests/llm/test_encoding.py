@@ -54,6 +54,28 @@ def test_border_check_agrees_with_merging(vocabulary_file):
     assert apart.tolist() == merged and 0 < sum(merged) < len(merged)
 
 
+def test_words_are_encoded_once_while_they_are_in_use(vocabulary_file, monkeypatch):
+    """A full memory drops the words that weren't met for longest, not those of every text."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 20)
+    with open(vocabulary_file, encoding="utf-8") as file:
+        known = bpe.Vocabulary(file.read())
+    library, learned, learn = Tokenizer.from_file(vocabulary_file), [], known.learn
+    monkeypatch.setattr(known, "learn", lambda words: (learned.extend(words), learn(words)))
+    for n in range(60):
+        text = f"the rather common words {chr(97 + n % 26)}xq{chr(97 + n // 26)} zvu{chr(97 + n % 26)}{chr(97 + n // 26)}"
+        assert np.frombuffer(known.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(known.known) + len(known.older) <= 20 + 2 * 6
+    assert len(learned) == 4 + 2 * 60
+
+
+def test_normalises_as_the_library(vocabulary_file):
+    with open(vocabulary_file, encoding="utf-8") as file:
+        known = bpe.Vocabulary(file.read())
+    texts = [t for t in odd_texts() if t] + ["ΟΔΟΣ Σ ΣΑΣ", "İI ı", "e\u0301 É\u0323 \u212b", "a\u00a0B\u2003C\u0085d", "\u0344 \u1e9e Ǆ ǅ"]
+    texts += ["a" + chr(c) + "B" for c in range(0x80, 0x30000) if not 0xD800 <= c < 0xE000]
+    assert all(known.words(known.lower(t)) == known.words(known.normalize(t)) for t in texts)
+
+
 UNIT = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 
 
